@@ -22,6 +22,20 @@ WHITESPACE = (
 )
 
 
+# The same characters as a Spark SQL string literal.
+WHITESPACE_SQL = "'" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "'"
+
+
+def sql_ref(part: str) -> str:
+    """SQL text of a key part: a quoted column name, or an expression as written."""
+    return f"`{part}`" if part.replace("_", "").isalnum() else f"({part})"
+
+
+def normalize_key_sql(part: str, default: str = "") -> str:
+    """SQL text of :func:`normalize_key`, for building large projections in one call."""
+    return f"coalesce(btrim(CAST({sql_ref(part)} AS STRING), {WHITESPACE_SQL}), '{default}')"
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -13,9 +13,11 @@ rows.
 
 Scoring: each level is one left equi-join of the rows with that level's
 model entries on the key array, producing a hit struct; the answer is the
-first non-NULL hit in level order. Levels whose entry count is known to be
-small are broadcast; larger ones (keys built on customers grow with the data)
-stay ordinary shuffle joins, where adaptive execution splits skewed keys.
+first non-NULL hit in level order. Levels whose measured entry counts fit a
+broadcast budget share one broadcast table, so all their joins run inside a
+single pipelined stage with no shuffle of the scored rows; larger levels
+(keys built on customers grow with the data) stay ordinary shuffle joins,
+where adaptive execution splits skewed keys.
 Because thresholds only remove entries and never change a key's winner, one
 fit at support 1 and one set of joins can serve any number of threshold,
 ablation or ordering variants (:func:`resolve`).
@@ -31,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldfill.functions.text import expr_of, key_array
+from fieldfill.functions.text import key_array, normalize_key_sql, sql_ref
 from fieldfill.operators.modes import modes_from_counts, pair_counts
 
 MODEL_SCHEMA = T.StructType([
@@ -45,8 +47,8 @@ MODEL_SCHEMA = T.StructType([
 
 HIT_TYPE = "struct<level:int,value:string,support:bigint,total:bigint>"
 
-# Model levels with at most this many entries are broadcast to the scoring join.
-DEFAULT_BROADCAST_ENTRIES = 200_000
+# Total model entries that may be broadcast to scoring joins (about 30-60 MB).
+DEFAULT_BROADCAST_ENTRIES = 300_000
 
 
 @dataclass(frozen=True)
@@ -155,38 +157,56 @@ def _target_text(spec: CascadeSpec) -> Column:
     return F.col(spec.target).cast("string")
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _normalized_parts(df: DataFrame, parts: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Add one normalized text column per distinct key part, so each is computed once per row."""
+    names = {p: f"_part{i}" for i, p in enumerate(dict.fromkeys(parts))}
+    if not names:
+        return df, names
+    return df.selectExpr("*", *[f"{normalize_key_sql(p)} AS {n}" for p, n in names.items()]), names
+
+
 def fit_counts(train: DataFrame, specs: Sequence[CascadeSpec]) -> DataFrame:
-    """(target, level, key, value, _n) counts of every fitted level and default, in one pass."""
+    """(target, level, key, value, _n) counts of every fitted level and default, in one pass.
+
+    The record list is built as SQL text and parsed once by Spark, however
+    many targets and levels there are.
+    """
     rows = with_derived(train, specs)
+    all_parts = [p for s in specs for i in s.fitted_levels() for p in s.levels[i - 1].keys]
+    rows, names = _normalized_parts(rows, all_parts)
     records = []
     for s in specs:
-        base = _target_text(s).isNotNull() if s.ignore_null_target else F.lit(True)
+        value = f"CAST({sql_ref(s.target)} AS STRING)"
+        base = f"{value} IS NOT NULL" if s.ignore_null_target else "TRUE"
+        t = _sql_text(s.model_target)
         for i in s.fitted_levels():
             lv = s.levels[i - 1]
-            cond = base & F.expr(lv.fit_filter) if lv.fit_filter else base
-            records.append(F.when(cond, F.struct(
-                F.lit(s.model_target).alias("target"), F.lit(i).alias("level"),
-                key_array(lv.keys).alias("key"), _target_text(s).alias("value"))))
-        records.append(F.when(base, F.struct(
-            F.lit(s.model_target).alias("target"), F.lit(s.default_level).alias("level"),
-            F.array().cast("array<string>").alias("key"), _target_text(s).alias("value"))))
-    exploded = (rows.select(F.explode(F.array(*records)).alias("r"))
-                .where(F.col("r").isNotNull())
-                .select("r.target", "r.level", "r.key", "r.value"))
+            cond = f"{base} AND ({lv.fit_filter})" if lv.fit_filter else base
+            key = "array(" + ", ".join(names[p] for p in lv.keys) + ")"
+            records.append(f"CASE WHEN {cond} THEN named_struct('target', {t}, 'level', {i}, "
+                           f"'key', {key}, 'value', {value}) END")
+        records.append(f"CASE WHEN {base} THEN named_struct('target', {t}, 'level', {s.default_level}, "
+                       f"'key', CAST(array() AS ARRAY<STRING>), 'value', {value}) END")
+    exploded = (rows.selectExpr(f"explode(array({', '.join(records)})) AS r")
+                .where("r IS NOT NULL")
+                .selectExpr("r.target", "r.level", "r.key", "r.value"))
     return pair_counts(exploded, ["target", "level", "key"], "value")
 
 
 def _threshold(specs: Sequence[CascadeSpec]) -> Column:
     """Keep-condition of a model row, from each spec's per-level supports."""
-    keep = F.lit(True)
+    cases = []
     for s in specs:
-        measure = F.col("support") if s.support_on == "winner" else F.col("total")
+        measure = "support" if s.support_on == "winner" else "total"
         for i in s.fitted_levels():
             ms = s.levels[i - 1].min_support
             if ms > 1:
-                keep = F.when((F.col("target") == s.model_target) & (F.col("level") == i),
-                              measure >= ms).otherwise(keep)
-    return keep
+                cases.append(f"WHEN target = {_sql_text(s.model_target)} AND level = {i} THEN {measure} >= {ms}")
+    return F.expr(f"CASE {' '.join(cases)} ELSE TRUE END") if cases else F.lit(True)
 
 
 def fit_cascades(train: DataFrame, specs: Sequence[CascadeSpec]) -> DataFrame:
@@ -210,12 +230,17 @@ class FittedCascades:
     """A model table together with the size of each of its levels.
 
     The sizes come from one small aggregate over the stored model (one row
-    per target and level) and decide which levels are broadcast.
+    per target and level). Levels are taken smallest first into one shared
+    broadcast table until ``broadcast_entries`` is reached; defaults always
+    fit. Every probe of a small level joins that same broadcast, keyed by
+    (target, level, key), so Spark ships it once and reuses it for all
+    levels of all targets. Larger levels are shuffle joins.
     """
 
     model: DataFrame
     sizes: dict[tuple[str, int], int] = field(default_factory=dict)
     broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES
+    small: frozenset = frozenset()
 
     @classmethod
     def of(cls, model: DataFrame, broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES,
@@ -225,13 +250,52 @@ class FittedCascades:
             model = _mat(model)
         sizes = {(r["target"], int(r["level"])): int(r["n"]) for r in
                  model.groupBy("target", "level").agg(F.count(F.lit(1)).alias("n")).collect()}
-        return cls(model, sizes, broadcast_entries)
+        small, used = set(), 0
+        for key, n in sorted(sizes.items(), key=lambda kv: kv[1]):
+            if n <= 1 or used + n <= broadcast_entries:
+                small.add(key)
+                used += n
+        return cls(model, sizes, broadcast_entries, frozenset(small))
+
+    def is_small(self, target: str, level: int) -> bool:
+        return (target, level) in self.small or (target, level) not in self.sizes
+
+    def shared(self) -> DataFrame:
+        """All small levels as one table keyed by [target, level, key parts...]."""
+        if "_shared" not in self.__dict__:
+            cond = F.lit(False)
+            for t, lv in sorted(self.small):
+                cond = cond | ((F.col("target") == t) & (F.col("level") == lv))
+            self.__dict__["_shared"] = self.model.where(cond).select(
+                F.concat(F.array(F.col("target"), F.col("level").cast("string")), F.col("key")).alias("_mk"),
+                _entry_struct())
+        return self.__dict__["_shared"]
+
+    def level_entries(self, target: str, level: int) -> DataFrame:
+        """One large level's entries, for a shuffle join on the key."""
+        return self.model.where((F.col("target") == target) & (F.col("level") == level)).select(
+            F.col("key").alias("_mk"), _entry_struct())
 
     def entries(self, target: str, level: int) -> DataFrame:
         part = self.model.where((F.col("target") == target) & (F.col("level") == level))
-        if self.sizes.get((target, level), self.broadcast_entries + 1) <= self.broadcast_entries:
-            part = F.broadcast(part)
-        return part
+        return F.broadcast(part) if self.is_small(target, level) else part
+
+    def probe_key(self, target: str, level: int, parts: Sequence[str] | None) -> str:
+        """SQL text of the probe key of one level."""
+        key = ("array(" + ", ".join(normalize_key_sql(p) for p in parts) + ")") if parts \
+            else "CAST(array() AS ARRAY<STRING>)"
+        if self.is_small(target, level):
+            return f"concat(array({_sql_text(target)}, '{level}'), {key})"
+        return key
+
+    def right_side(self, target: str, level: int, tag: str) -> DataFrame:
+        """Entries to join for one probe; small levels all read the one shared broadcast."""
+        base = F.broadcast(self.shared()) if self.is_small(target, level) else self.level_entries(target, level)
+        return base.select(F.col("_mk").alias(f"{tag}_mk"), F.col("_e").alias(f"{tag}_e"))
+
+
+def _entry_struct() -> Column:
+    return F.struct(F.col("value"), F.col("support"), F.col("total")).alias("_e")
 
 
 def probe(rows: DataFrame, fitted: FittedCascades, spec: CascadeSpec,
@@ -239,30 +303,39 @@ def probe(rows: DataFrame, fitted: FittedCascades, spec: CascadeSpec,
     """Add one hit struct per level (``{prefix}{i}``) and one for the default (``{prefix}0``).
 
     A hit is NULL when the level does not hold the row's key, when its guard
-    is false, or when ``skip_empty`` and the entry's value is ''.
+    is false, or when ``skip_empty`` and the entry's value is ''. The plan is
+    one projection of all probe keys, one left join per level and one final
+    projection, each written as SQL text, so it stays small and cheap to
+    build however many levels there are.
     """
     rows = with_derived(rows, [spec])
+    keep = [f"`{c}`" for c in rows.columns]
     t = spec.model_target
+    probes = []
     for i, lv in enumerate(spec.levels, 1):
         src = lv.lookup_of or i
         src_level = spec.levels[src - 1]
-        entries = fitted.entries(t, src)
-        if lv.skip_empty:
-            entries = entries.where(~F.col("value").eqNullSafe(F.lit("")))
-        k = f"{prefix}{i}_key"
-        hit = F.struct(F.lit(i).alias("level"), "value", "support", "total").cast(HIT_TYPE)
-        entries = entries.select(F.col("key").alias(k), hit.alias(f"{prefix}{i}"))
-        probe_keys = lv.probe_keys or (src_level.keys if lv.lookup_of else lv.keys)
-        rows = rows.withColumn(k, key_array(probe_keys)).join(entries, k, "left").drop(k)
-        if lv.guard:
-            rows = rows.withColumn(f"{prefix}{i}",
-                                   F.when(F.expr(lv.guard), F.col(f"{prefix}{i}")))
-    d = spec.default_level
-    default = fitted.entries(t, d).select(
-        F.struct(F.lit(d).alias("level"), "value", "support", "total").cast(HIT_TYPE)
-        .alias(f"{prefix}0"))
-    # The default is one row at most: a broadcast that keeps rows when it is absent.
-    return rows.join(F.broadcast(default), F.lit(True), "left")
+        parts = lv.probe_keys or (src_level.keys if lv.lookup_of else lv.keys)
+        probes.append((i, src, parts, lv))
+    probes.append((0, spec.default_level, None, None))
+    rows = rows.selectExpr("*", *[f"{fitted.probe_key(t, src, parts)} AS {prefix}{i}_pk"
+                                  for i, src, parts, _ in probes])
+    for i, src, _, _ in probes:
+        tag = f"{prefix}{i}"
+        rows = rows.join(fitted.right_side(t, src, tag), F.col(f"{tag}_pk") == F.col(f"{tag}_mk"), "left")
+    hits = []
+    for i, _, _, lv in probes:
+        tag = f"{prefix}{i}"
+        present = [f"{tag}_mk IS NOT NULL"]
+        if lv is not None and lv.skip_empty:
+            present.append(f"NOT ({tag}_e.value <=> '')")
+        if lv is not None and lv.guard:
+            present.append(f"coalesce(({lv.guard}), FALSE)")
+        level = i if i else spec.default_level
+        hits.append(f"CASE WHEN {' AND '.join(present)} THEN CAST(named_struct('level', {level}, "
+                    f"'value', {tag}_e.value, 'support', {tag}_e.support, 'total', {tag}_e.total) "
+                    f"AS {HIT_TYPE}) END AS {tag}")
+    return rows.selectExpr(*keep, *hits)
 
 
 def resolve(spec: CascadeSpec, order: Sequence[int] | None = None,
@@ -273,16 +346,24 @@ def resolve(spec: CascadeSpec, order: Sequence[int] | None = None,
     ``supports`` maps a level to a minimum support applied on top of the fit,
     which is how threshold variants are scored without refitting.
     """
+    return F.expr(resolve_sql(spec, order, supports, prefix, use_default))
+
+
+def resolve_sql(spec: CascadeSpec, order: Sequence[int] | None = None,
+                supports: Mapping[int, int] | None = None, prefix: str = "_hit",
+                use_default: bool = True) -> str:
     order = list(order) if order is not None else list(range(1, len(spec.levels) + 1))
+    measure = "support" if spec.support_on == "winner" else "total"
     picks = []
     for i in order:
-        h = F.col(f"{prefix}{i}")
+        h = f"{prefix}{i}"
         ms = (supports or {}).get(i, 1)
-        measure = h["support"] if spec.support_on == "winner" else h["total"]
-        picks.append(F.when(measure >= ms, h) if ms > 1 else h)
+        picks.append(f"CASE WHEN {h}.{measure} >= {ms} THEN {h} END" if ms > 1 else h)
     if use_default:
-        picks.append(F.col(f"{prefix}0"))
-    return F.coalesce(*picks) if len(picks) > 1 else picks[0]
+        picks.append(f"{prefix}0")
+    if not picks:
+        return f"CAST(NULL AS {HIT_TYPE})"
+    return f"coalesce({', '.join(picks)})" if len(picks) > 1 else picks[0]
 
 
 def hit_columns(spec: CascadeSpec, prefix: str = "_hit") -> list[str]:
@@ -297,10 +378,7 @@ def predict(rows: DataFrame, fitted: FittedCascades, spec: CascadeSpec) -> DataF
     """
     probed = probe(rows, fitted, spec)
     answer = resolve(spec)
-    out = probed.withColumn("_answer", answer)
-    return (out.drop(*hit_columns(spec))
-            .withColumn("prediction", F.col("_answer.value"))
-            .withColumn("hit_level", F.col("_answer.level"))
-            .withColumn("support", F.col("_answer.support"))
-            .withColumn("total", F.col("_answer.total"))
-            .drop("_answer", *[n for n, _ in spec.derived if n not in rows.columns]))
+    return probed.select(*rows.columns, answer.alias("_answer")).select(
+        *rows.columns, F.col("_answer.value").alias("prediction"),
+        F.col("_answer.level").alias("hit_level"), F.col("_answer.support").alias("support"),
+        F.col("_answer.total").alias("total"))
