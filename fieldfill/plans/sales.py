@@ -21,7 +21,7 @@ from fieldfill.sources.order_items import (
     ITEM_KEYS, clean_order_items as _clean, history_before as _history, read_order_items,
     test_rows, train_rows)
 from fieldfill.sources.tables import table_path
-from fieldfill.sources.workspace import output_path
+from fieldfill.sources.workspace import materialize, output_path
 
 SCORED_COLUMNS = (*ITEM_KEYS, "actual", "prediction", "hit_level", "support", "total")
 
@@ -31,8 +31,16 @@ def curated_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(read_order_items(spark, table_path(data_dir, "order_items")))
 
 
-def sales_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def sales_splits(spark: SparkSession, data_dir: str, materialized: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Training history and later items of the curated table.
+
+    ``materialized`` writes the curated table once, for jobs that read it
+    many times; both splits then read that table, with the date filter
+    pushed down to the scan.
+    """
     clean = curated_items(spark, data_dir)
+    if materialized:
+        clean = materialize(clean, "curated_order_items")
     return train_rows(clean), test_rows(clean)
 
 

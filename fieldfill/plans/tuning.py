@@ -69,7 +69,7 @@ def score_variants(hits: DataFrame, spec: CascadeSpec, variants: dict[str, tuple
 def support_sweep(spark: SparkSession, data_dir: str, spec: CascadeSpec = S.header_terms,
                   supports: Sequence[int] = SWEEP_SUPPORTS) -> DataFrame:
     """One uniform minimum support over all levels: train and test accuracy, gap, model size, change."""
-    train, test = sales_splits(spark, data_dir)
+    train, test = sales_splits(spark, data_dir, materialized=True)
     rows = (train.withColumn("_split", F.lit("train")).unionByName(test.withColumn("_split", F.lit("test"))))
     hits, fitted = probed_rows(train, rows, spec, keep=["_split"])
     n_levels = len(spec.levels)
@@ -92,7 +92,7 @@ def support_sweep(spark: SparkSession, data_dir: str, spec: CascadeSpec = S.head
 def support_grid(spark: SparkSession, data_dir: str, spec: CascadeSpec = S.sales_group,
                  grid: Sequence[int] = GRID_SUPPORTS) -> DataFrame:
     """Every combination of supports for the first three levels, ranked by test accuracy."""
-    train, test = sales_splits(spark, data_dir)
+    train, test = sales_splits(spark, data_dir, materialized=True)
     seen = train.select(S.SOLD).distinct().withColumn("_seen", F.lit(True))
     rows = test.join(seen, S.SOLD, "left").withColumn("_seen", F.coalesce("_seen", F.lit(False)))
     hits, _ = probed_rows(train, rows, spec, keep=["_seen"])
@@ -117,7 +117,7 @@ def support_grid(spark: SparkSession, data_dir: str, spec: CascadeSpec = S.sales
 
 def level_ablation(spark: SparkSession, data_dir: str, spec: CascadeSpec = S.header_terms) -> DataFrame:
     """Test accuracy with each level removed in turn (0 = the full cascade)."""
-    train, test = sales_splits(spark, data_dir)
+    train, test = sales_splits(spark, data_dir, materialized=True)
     hits, _ = probed_rows(train, test, spec)
     n = len(spec.levels)
     own = {i: lv.min_support for i, lv in enumerate(spec.levels, 1)}
@@ -147,7 +147,7 @@ def strategies(spec: CascadeSpec) -> dict[str, tuple[list[int], dict[int, int]]]
 
 def compare_strategies(spark: SparkSession, data_dir: str, spec: CascadeSpec = S.shipping_condition) -> DataFrame:
     """Named cascades over the same fitted levels, scored against the standard one."""
-    train, test = sales_splits(spark, data_dir)
+    train, test = sales_splits(spark, data_dir, materialized=True)
     hits, _ = probed_rows(train, test, spec)
     named = strategies(spec)
     sc = score_variants(hits, spec, named)[()]
@@ -159,7 +159,7 @@ def compare_strategies(spark: SparkSession, data_dir: str, spec: CascadeSpec = S
 
 def search_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Fit rows (history before the validation start) and validation rows (history from then on)."""
-    train, _ = sales_splits(spark, data_dir)
+    train, _ = sales_splits(spark, data_dir, materialized=True)
     return (train.where(F.col("CREATIONTIMESTAMP") < F.lit(VALIDATION_START)),
             train.where(F.col("CREATIONTIMESTAMP") >= F.lit(VALIDATION_START)))
 

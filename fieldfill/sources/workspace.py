@@ -25,14 +25,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and continue from the written table.
 
-    Cuts the lineage, so later stages never recompute it, and a lost executor
-    costs only a re-read.
+    Cuts the lineage, so later stages never recompute it; a lost executor
+    costs only a re-read; and the files give the optimizer their true size.
+    One write job, unlike an eager checkpoint, which computes its input twice.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = output_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_path(spark: SparkSession, name: str) -> str:
