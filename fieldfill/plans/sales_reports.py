@@ -166,25 +166,30 @@ def stratified_sample(spark: SparkSession, data_dir: str, n: int = 50, max_class
             .select(F.col("sample_pos").cast("int"), F.col("class_rank").cast("int"), target, *ITEM_KEYS))
 
 
-def next_event_date(spark: SparkSession, data_dir: str, entity: str = S.SOLD,
-                    ts: str = "CREATIONTIMESTAMP") -> DataFrame:
-    """Forecast each customer's next order date from the mean gap between its past order dates.
+def next_event_dates(train: DataFrame, later: DataFrame, entity: str, ts: str) -> DataFrame:
+    """Forecast each entity's next event date from the mean gap between its past event dates.
 
     Gaps are day differences between consecutive distinct dates of an
     entity; an entity with one date uses the mean of all gaps pooled, and an
     entity seen only later starts from the last training date overall.
+    Fractional days are added and the result truncated to a date.
     """
-    train, test = sales_splits(spark, data_dir)
     days = train.select(F.col(entity).alias("e"), F.to_date(ts).alias("d")).distinct()
     prev = Window.partitionBy("e").orderBy("d")
     gaps = days.withColumn("gap", F.datediff("d", F.lag("d").over(prev)))
     per = gaps.groupBy("e").agg(F.max("d").alias("last"), F.avg("gap").alias("mean_gap"),
                                 F.sum("gap").alias("_sum"), F.count("gap").alias("_cnt"))
     pooled = per.agg((F.sum("_sum") / F.sum("_cnt")).alias("global_gap"), F.max("last").alias("global_last"))
-    entities = train.select(F.col(entity).alias("e")).union(test.select(F.col(entity).alias("e"))).distinct()
+    entities = train.select(F.col(entity).alias("e")).union(later.select(F.col(entity).alias("e"))).distinct()
     joined = entities.join(per, "e", "left").crossJoin(F.broadcast(pooled))
     start = F.coalesce(F.col("last"), F.col("global_last"))
     gap = F.coalesce(F.col("mean_gap"), F.col("global_gap"))
     seconds = (gap * F.lit(86400.0)).cast("long")
     nxt = F.to_date(F.timestamp_add("SECOND", seconds, start.cast("timestamp_ntz")))
     return joined.select(F.col("e").alias(entity), nxt.alias("next_date"))
+
+
+def next_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's next order date forecast from the mean gap between its past order dates."""
+    train, test = sales_splits(spark, data_dir)
+    return next_event_dates(train, test, S.SOLD, "CREATIONTIMESTAMP")
