@@ -193,3 +193,43 @@ def next_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's next order date forecast from the mean gap between its past order dates."""
     train, test = sales_splits(spark, data_dir)
     return next_event_dates(train, test, S.SOLD, "CREATIONTIMESTAMP")
+
+
+def fill_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and coverage of each filled field per sales organisation of the later items.
+
+    Shows where cascades fail locally even when the overall accuracy is good.
+    """
+    from fieldfill.plans.autocomplete import FieldAutocomplete
+    train, test = sales_splits(spark, data_dir, materialized=True)
+    model = FieldAutocomplete(S.ALL_SPECS, keys=ITEM_KEYS + (S.ORG,)).fit(train)
+    filled = model.transform(test)
+    return E.evaluate(filled, by=("target", S.ORG)).select(
+        "target", S.ORG, "total_rows", "accuracy", "coverage")
+
+
+# History before this date forms the older model that model_diff compares with.
+PREVIOUS_FIT_END = "2021-01-01"
+
+
+def model_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a refit changes the lookups: per target and level, keys new, retired, changed or unchanged.
+
+    The older model is fitted on history before 2021, the newer on all
+    history; the two model tables are joined once on (target, level, key).
+    """
+    from fieldfill.operators.cascade import fit_cascades
+    train, _ = sales_splits(spark, data_dir, materialized=True)
+    old = fit_cascades(train.where(F.col("CREATIONTIMESTAMP") < F.lit(PREVIOUS_FIT_END).cast("timestamp_ntz")),
+                       S.ALL_SPECS).select("target", "level", "key", F.col("value").alias("old_value"),
+                                           F.lit(True).alias("in_old"))
+    new = fit_cascades(train, S.ALL_SPECS).select("target", "level", "key", F.col("value").alias("new_value"),
+                                                  F.lit(True).alias("in_new"))
+    both = old.join(new, ["target", "level", "key"], "full_outer")
+    in_old, in_new = F.coalesce("in_old", F.lit(False)), F.coalesce("in_new", F.lit(False))
+    same = F.col("old_value").eqNullSafe(F.col("new_value"))
+    return both.groupBy("target", F.col("level").cast("int").alias("level")).agg(
+        F.count_if(in_new & ~in_old).alias("new_keys"),
+        F.count_if(in_old & ~in_new).alias("retired_keys"),
+        F.count_if(in_old & in_new & ~same).alias("changed_keys"),
+        F.count_if(in_old & in_new & same).alias("unchanged_keys"))
