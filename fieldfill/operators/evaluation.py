@@ -50,10 +50,13 @@ def level_hit_shares(scored: DataFrame, by: Sequence[str] = ("target",)) -> Data
     """
     per_level = scored.groupBy(*by, "hit_level").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(is_right()).alias("correct"))
-    totals = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("_all"))
-    joined = per_level.join(totals, list(by)) if by else per_level.crossJoin(totals)
+    if by:
+        totals = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("_all"))
+        joined, all_rows = per_level.join(totals, list(by)), F.col("_all")
+    else:
+        joined, all_rows = per_level, scored.agg(F.count(F.lit(1))).scalar()
     return joined.select(*by, F.col("hit_level").cast("int"), "rows",
-                         ratio(F.col("rows"), F.col("_all")).alias("share"), "correct")
+                         ratio(F.col("rows"), all_rows).alias("share"), "correct")
 
 
 def compare_predictions(scored: DataFrame, first: str, second: str, actual: str = "actual") -> DataFrame:
@@ -76,9 +79,8 @@ def confusion_pairs(scored: DataFrame, prediction: str = "prediction", actual: s
     errors = scored.where(p.isNotNull() & a.isNotNull() & (p != a))
     pairs = errors.groupBy(F.least(p, a).alias("value_a"), F.greatest(p, a).alias("value_b")) \
         .agg(F.count(F.lit(1)).alias("errors"))
-    total = errors.agg(F.count(F.lit(1)).alias("_all"))
-    return pairs.crossJoin(F.broadcast(total)).select(
-        "value_a", "value_b", "errors", ratio(F.col("errors"), F.col("_all")).alias("share"))
+    total = errors.agg(F.count(F.lit(1))).scalar()
+    return pairs.select("value_a", "value_b", "errors", ratio(F.col("errors"), total).alias("share"))
 
 
 def reciprocal_rank(candidates: Column, actual: Column) -> Column:
@@ -104,18 +106,17 @@ def remap_diagnostic(scored: DataFrame) -> DataFrame:
         ratio(F.count_if(is_right("prediction", "actual")), n).alias("accuracy_before"),
         ratio(F.count_if(is_right("mapped", "actual")), n).alias("accuracy_after"),
         F.count_if(F.col("mapped") != F.col("prediction")).alias("rows_changed"))
-    codes = mapping.agg(F.count_if(F.col("mapped") != F.col("prediction")).alias("codes_changed"))
-    return stats.crossJoin(codes).select(
-        "rows", "accuracy_before", "accuracy_after", "codes_changed", "rows_changed")
+    codes = mapping.agg(F.count_if(F.col("mapped") != F.col("prediction"))).scalar()
+    return stats.select("rows", "accuracy_before", "accuracy_after", codes.alias("codes_changed"), "rows_changed")
 
 
 def segment_accuracy(scored: DataFrame, segment: str = "segment") -> DataFrame:
     """Rows, share of all rows and accuracy per segment."""
     per = scored.groupBy(segment).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(is_right()).alias("_right"))
-    total = scored.agg(F.count(F.lit(1)).alias("_all"))
-    return per.crossJoin(F.broadcast(total)).select(
-        F.col(segment), "rows", ratio(F.col("rows"), F.col("_all")).alias("share"),
+    total = scored.agg(F.count(F.lit(1))).scalar()
+    return per.select(
+        F.col(segment), "rows", ratio(F.col("rows"), total).alias("share"),
         ratio(F.col("_right"), F.col("rows")).alias("accuracy"))
 
 

@@ -36,10 +36,10 @@ def user_modes(spark: SparkSession, data_dir: str, min_rows: int = 1) -> DataFra
                         F.col("total").alias("rows"), F.col("support").alias("class_count"))
 
 
-def default_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: the most frequent class over all training task rows (ties to the smallest)."""
+def default_class(spark: SparkSession, data_dir: str):
+    """The most frequent class over all training task rows (ties to the smallest), as a scalar subquery."""
     train = split_tasks(spark, data_dir, "train").withColumn("_g", F.lit(1))
-    return mode_table(train, ["_g"], "Class").select(F.col("value").cast("int").alias("_default"))
+    return mode_table(train, ["_g"], "Class").select(F.col("value").cast("int")).scalar()
 
 
 def entity_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +51,9 @@ def score_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     rows = split_tasks(spark, data_dir, split)
     users = distinct_badges(spark, data_dir)
     lookup = user_modes(spark, data_dir).select("UserId", F.col("Class").alias("_user_class"))
-    default = F.broadcast(default_class(spark, data_dir))
-    scored = (rows.join(users, "Id", "left").join(lookup, "UserId", "left")
-              .join(default, F.lit(True), "left"))
-    return scored.select("Id", "Class", "UserId", F.coalesce("_user_class", "_default").alias("prediction"),
+    default = default_class(spark, data_dir)
+    scored = rows.join(users, "Id", "left").join(lookup, "UserId", "left")
+    return scored.select("Id", "Class", "UserId", F.coalesce(F.col("_user_class"), default).alias("prediction"),
                          F.col("_user_class").isNotNull().alias("matched"))
 
 

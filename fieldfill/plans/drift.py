@@ -109,16 +109,16 @@ def drift_co_change(spark: SparkSession, data_dir: str, anchor: str = S.SALES_GR
     others = [t for t in S.TARGETS if t != anchor] + list(CO_CHANGE_EXTRA)
     flags = _flags(spark, data_dir, [anchor, *others])
     drifted = flags.where((F.col("field") == anchor) & F.col("drifted")).select(S.SOLD)
-    n = drifted.agg(F.count(F.lit(1)).alias("drifted_entities"))
+    n = drifted.agg(F.count(F.lit(1))).scalar()
     rest = flags.where(F.col("field") != anchor).join(drifted, S.SOLD, "left_semi")
     both = F.col("old_mode").isNotNull() & F.col("new_mode").isNotNull()
     per = rest.groupBy("field").agg(
         F.count_if(both & (F.col("old_mode") != F.col("new_mode"))).alias("changed"),
         F.count_if(both & (F.col("old_mode") == F.col("new_mode"))).alias("stayed"))
     names = flags.sparkSession.createDataFrame([(f,) for f in others], "field string")
-    out = names.join(per, "field", "left").crossJoin(F.broadcast(n))
+    out = names.join(per, "field", "left")
     changed, stayed = F.coalesce("changed", F.lit(0)), F.coalesce("stayed", F.lit(0))
-    return out.select("field", "drifted_entities", changed.alias("changed"), stayed.alias("stayed"),
+    return out.select("field", n.alias("drifted_entities"), changed.alias("changed"), stayed.alias("stayed"),
                       ratio(changed, changed + stayed).alias("changed_share"))
 
 

@@ -37,8 +37,8 @@ def authorships(spark: SparkSession, data_dir: str) -> DataFrame:
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dated, labelled row per distinct authorship of an existing, categorised paper."""
     papers = distinct_papers(spark, data_dir).select("Paper_ID", "Submission_Date", "Primary_Category_ID")
-    cats = F.broadcast(read_table(spark, data_dir, "categories").select(
-        F.col("Category_ID").alias("Primary_Category_ID"), "Category"))
+    cats = read_table(spark, data_dir, "categories").select(
+        F.col("Category_ID").alias("Primary_Category_ID"), "Category")
     return (authorships(spark, data_dir).join(papers, "Paper_ID")
             .join(cats, "Primary_Category_ID")
             .select("Author_ID", "Paper_ID", F.col("Category").cast("int"), "Submission_Date"))

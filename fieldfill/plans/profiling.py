@@ -99,12 +99,11 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_counts(df: DataFrame, column: str, k: int) -> DataFrame:
     """The k most frequent values (NULL counted, ties to the smallest, NULL last) with 100 * share."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
-    total = df.agg(F.count(F.lit(1)).alias("_all"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     top = counts.orderBy(F.col("count").desc(), F.col(column).asc_nulls_last()).limit(k)
     by_rank = Window.orderBy(F.col("count").desc(), F.col(column).asc_nulls_last())
-    return (top.crossJoin(F.broadcast(total))
-            .select(F.row_number().over(by_rank).cast("int").alias("rank"), F.col(column).alias("value"),
-                    "count", (F.lit(100.0) * F.col("count") / F.col("_all")).alias("pct")))
+    return top.select(F.row_number().over(by_rank).cast("int").alias("rank"), F.col(column).alias("value"),
+                      "count", (F.lit(100.0) * F.col("count") / total).alias("pct"))
 
 
 def value_distribution(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -156,11 +155,10 @@ def target_summary(df: DataFrame, target: str, segment: str, n_segments: int = 3
 
     NULL targets are never a value but count in every denominator.
     """
-    total = df.agg(F.count(F.lit(1)).alias("_all"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     overall = (mode_table(df.withColumn("_g", F.lit(1)), ["_g"], target, ignore_null=True)
-               .crossJoin(F.broadcast(total))
                .select(F.lit("overall").alias("section"), F.lit(None).cast("string").alias("item"),
-                       "value", F.col("support").alias("count"), ratio(F.col("support"), F.col("_all")).alias("share")))
+                       "value", F.col("support").alias("count"), ratio(F.col("support"), total).alias("share")))
     seg_rows = (df.where(F.col(segment).isNotNull()).groupBy(segment).agg(F.count(F.lit(1)).alias("_rows"))
                 .orderBy(F.col("_rows").desc(), F.col(segment).asc()).limit(n_segments))
     seg_modes = mode_table(df.where(F.col(segment).isNotNull()), [segment], target, ignore_null=True)
@@ -169,9 +167,8 @@ def target_summary(df: DataFrame, target: str, segment: str, n_segments: int = 3
                         "value", F.coalesce("support", F.lit(0)).cast("long").alias("count"),
                         ratio(F.coalesce("support", F.lit(0)), F.col("_rows")).alias("share")))
     tops = (top_counts(df.where(F.col(target).isNotNull()), target, n_values)
-            .crossJoin(F.broadcast(total))
             .select(F.lit("top_value").alias("section"), F.col("rank").cast("string").alias("item"),
-                    "value", "count", ratio(F.col("count"), F.col("_all")).alias("share")))
+                    "value", "count", ratio(F.col("count"), total).alias("share")))
     return overall.unionByName(segments).unionByName(tops)
 
 

@@ -165,12 +165,11 @@ def lookup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = sales_splits(spark, data_dir)
     per_key = train.groupBy(S.ORG).agg(F.count(F.lit(1)).alias("rows"))
     modes = mode_table(train, [S.ORG], S.SALES_GROUP, ignore_null=True)
-    total = train.agg(F.count(F.lit(1)).alias("_all"))
+    total = train.agg(F.count(F.lit(1))).scalar()
     return (per_key.join(modes, per_key[S.ORG].eqNullSafe(modes[S.ORG]), "left")
-            .crossJoin(F.broadcast(total))
             .select(per_key[S.ORG], F.col("value").alias("mode_value"),
                     F.col("support").alias("mode_count"), "rows",
-                    (F.lit(100.0) * F.col("rows") / F.col("_all")).alias("pct"))
+                    (F.lit(100.0) * F.col("rows") / total).alias("pct"))
             .orderBy(F.col("rows").desc(), F.col(S.ORG).asc_nulls_last()))
 
 

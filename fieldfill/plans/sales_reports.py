@@ -113,9 +113,9 @@ def mean_reciprocal_rank(spark: SparkSession, data_dir: str, k: int = 3) -> Data
         rows = rows.withColumn(f"_k{i}", key_array(lv.keys)).join(part, f"_k{i}", "left")
         lists.append(F.coalesce(F.col(f"_c{i}"), F.array().cast("array<string>")))
     d = spec.default_level
-    overall = ranked.entries(spec.model_target, d).select(F.col("candidates").alias("_c0"))
-    rows = rows.join(F.broadcast(overall), F.lit(True), "left")
-    lists.append(F.coalesce(F.col("_c0"), F.array().cast("array<string>")))
+    overall = ranked.model.where((F.col("target") == spec.model_target) & (F.col("level") == d)) \
+        .agg(F.first("candidates")).scalar()
+    lists.append(F.coalesce(overall, F.array().cast("array<string>")))
     cands = F.slice(F.array_distinct(F.concat(*lists)), 1, k)
     rr = E.reciprocal_rank(cands, F.col("actual"))
     n = F.count(F.lit(1))
@@ -179,11 +179,12 @@ def next_event_dates(train: DataFrame, later: DataFrame, entity: str, ts: str) -
     gaps = days.withColumn("gap", F.datediff("d", F.lag("d").over(prev)))
     per = gaps.groupBy("e").agg(F.max("d").alias("last"), F.avg("gap").alias("mean_gap"),
                                 F.sum("gap").alias("_sum"), F.count("gap").alias("_cnt"))
-    pooled = per.agg((F.sum("_sum") / F.sum("_cnt")).alias("global_gap"), F.max("last").alias("global_last"))
+    global_gap = per.agg(F.sum("_sum") / F.sum("_cnt")).scalar()
+    global_last = per.agg(F.max("last")).scalar()
     entities = train.select(F.col(entity).alias("e")).union(later.select(F.col(entity).alias("e"))).distinct()
-    joined = entities.join(per, "e", "left").crossJoin(F.broadcast(pooled))
-    start = F.coalesce(F.col("last"), F.col("global_last"))
-    gap = F.coalesce(F.col("mean_gap"), F.col("global_gap"))
+    joined = entities.join(per, "e", "left")
+    start = F.coalesce(F.col("last"), global_last)
+    gap = F.coalesce(F.col("mean_gap"), global_gap)
     seconds = (gap * F.lit(86400.0)).cast("long")
     nxt = F.to_date(F.timestamp_add("SECOND", seconds, start.cast("timestamp_ntz")))
     return joined.select(F.col("e").alias(entity), nxt.alias("next_date"))
