@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldfill.functions.text import recency_weight
@@ -21,7 +21,7 @@ from fieldfill.sources.tables import read_table
 from fieldfill.sources.workspace import output_path
 
 CUTOFF = _dt.datetime(2023, 1, 1)
-# Largest number of distinct task cutoffs shipped to every task for the overall-mode lookup.
+# Largest number of distinct task cutoffs searched as one broadcast array; more are ranked by a sort.
 MAX_BROADCAST_CUTOFFS = 100_000
 
 
@@ -77,20 +77,91 @@ def own_modes(tasks: DataFrame, hist: DataFrame) -> DataFrame:
         "Author_ID", "date", F.col("value").cast("int").alias("Category"), F.col("support").alias("weight"))
 
 
-def overall_modes(tasks: DataFrame, hist: DataFrame) -> DataFrame:
+def _cutoffs_at_or_before(ts: Column, cuts: Column, n_cuts: int) -> Column:
+    """Number of entries of the ascending array ``cuts`` that are <= ts, by binary search.
+
+    ``n_cuts.bit_length()`` halving steps, each a JVM-side expression, so a
+    row costs O(log n) comparisons however many cutoffs there are.
+    """
+    def halve(acc, _):
+        mid = F.shiftright(acc["lo"] + acc["hi"], 1)
+        left = F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
+        right = F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))
+        return (F.when(acc["lo"] >= acc["hi"], acc)
+                .when(F.element_at(cuts, mid + 1) > ts, left).otherwise(right))
+
+    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(max(1, n_cuts.bit_length()))), start, halve,
+                       lambda acc: acc["lo"])
+
+
+def _bucket_by_search(points: DataFrame, cutoffs: DataFrame, n_cuts: int) -> DataFrame:
+    """``points`` (with ``_ts``) plus ``_b`` = cutoffs at or before ``_ts``; the sorted cutoffs ride
+    along as one scalar value, whose size the caller has checked."""
+    cuts = cutoffs.agg(F.array_sort(F.collect_list("date")).alias("c")).scalar()
+    with_cuts = points.withColumn("_cuts", cuts)
+    return with_cuts.withColumn("_b", _cutoffs_at_or_before(F.col("_ts"), F.col("_cuts"), n_cuts)).drop("_cuts")
+
+
+def _bucket_by_sort(points: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Same result as :func:`_bucket_by_search` with no bound on the number of cutoffs.
+
+    Points and cutoffs are range-partitioned together on time (a cutoff sorts
+    before a point at the same instant). Each range partition counts its
+    cutoffs up to every row, and the cutoffs of all earlier partitions, one
+    total per partition, are added as an offset. Range partitioning splits
+    crowded stretches of time, so no task holds more than its share.
+    """
+    spark = points.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    marked = (points.withColumn("_mark", F.lit(0))
+              .unionByName(cutoffs.select(F.col("date").alias("_ts"), F.lit(1).alias("_mark")),
+                           allowMissingColumns=True))
+    ranged = (marked.repartitionByRange(parts, F.col("_ts"), F.col("_mark").desc())
+              .withColumn("_pid", F.spark_partition_id()))
+    upto = Window.partitionBy("_pid").orderBy(F.col("_ts"), F.col("_mark").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum("_mark").over(upto))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_pid").agg(F.sum("_mark").alias("_m"))
+               .select("_pid", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_off")))
+    # One row per range partition: the broadcast is bounded by the partition count.
+    return (local.where(F.col("_mark") == 0).join(F.broadcast(offsets), "_pid")
+            .withColumn("_b", (F.col("_off") + F.col("_local")).cast("int"))
+            .drop("_pid", "_mark", "_local", "_off"))
+
+
+def overall_modes(tasks: DataFrame, hist: DataFrame,
+                  max_broadcast_cutoffs: int = MAX_BROADCAST_CUTOFFS) -> DataFrame:
     """(date, Category): unweighted mode of all history before each distinct task date.
 
-    History is first reduced to counts per (category, submission time); the
-    distinct cutoffs, whose number is checked, are broadcast to that small
-    table for the range condition.
+    History is counted per (category, submission time) and each count is
+    put in the bucket of the first cutoff after it, numbered by how many
+    cutoffs lie at or before it. A running sum over the buckets of each
+    category then gives its count before every cutoff, so no history row is
+    ever paired with a cutoff. The bucket is found by binary search in the
+    sorted cutoffs when their number is within the checked bound, else by a
+    range-partitioned sort.
     """
     cutoffs = tasks.select("date").distinct()
-    n = cutoffs.count()
-    if n > MAX_BROADCAST_CUTOFFS:
-        raise ValueError(f"{n} distinct cutoffs exceed the broadcast bound {MAX_BROADCAST_CUTOFFS}")
-    counts = hist.groupBy("Category", "Submission_Date").agg(F.count(F.lit(1)).alias("_n"))
-    joined = counts.join(F.broadcast(cutoffs), F.col("Submission_Date") < F.col("date"))
-    per = joined.groupBy("date", "Category").agg(F.sum("_n").alias("_n"))
+    n_cuts = cutoffs.count()
+    counts = (hist.groupBy("Category", F.col("Submission_Date").alias("_ts"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    if n_cuts <= max_broadcast_cutoffs:
+        bucketed = _bucket_by_search(counts, cutoffs, n_cuts)
+        ranked = _bucket_by_search(cutoffs.withColumn("_ts", F.col("date")), cutoffs, n_cuts)
+    else:
+        bucketed = _bucket_by_sort(counts, cutoffs)
+        ranked = _bucket_by_sort(cutoffs.withColumn("_ts", F.col("date")), cutoffs)
+    per_bucket = (bucketed.where(F.col("_b") < n_cuts)
+                  .groupBy("Category", "_b").agg(F.sum("_n").alias("_n")))
+    by_time = Window.partitionBy("Category").orderBy("_b")
+    # A bucket's running count holds for every cutoff up to the next bucket of the same category.
+    spans = per_bucket.select(
+        "Category", F.sum("_n").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_n"),
+        F.sequence(F.col("_b") + 1, F.coalesce(F.lead("_b").over(by_time), F.lit(n_cuts))).alias("_ks"))
+    per = (spans.select("Category", "_n", F.explode("_ks").alias("_b"))
+           .join(ranked.select("date", "_b"), "_b"))
     return modes_from_counts(per, ["date"], "Category").select(
         "date", F.col("value").cast("int").alias("Category"))
 
