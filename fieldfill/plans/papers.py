@@ -232,11 +232,16 @@ def neighbour_votes(tasks: DataFrame, hist: DataFrame, dated: DataFrame) -> Data
     cold = cold_start(tasks, hist, dated).select("Author_ID", "date")
     edges = coauthor_edges(cold, dated)
     daily = hist.groupBy("Author_ID", "Category", "Submission_Date").agg(F.count(F.lit(1)).alias("_n"))
-    nb = (edges.join(daily.withColumnRenamed("Author_ID", "neighbour"), "neighbour")
+    # A neighbour's own mode before a date does not depend on who asks, so it is
+    # found once per distinct (neighbour, date): a prolific author's history is
+    # expanded once per task date, not once per cold-start co-author.
+    asked = edges.select("neighbour", "date").distinct()
+    nb = (asked.join(daily.withColumnRenamed("Author_ID", "neighbour"), "neighbour")
           .where(F.col("Submission_Date") < F.col("date")))
-    nb_counts = nb.groupBy("Author_ID", "date", "neighbour", "Category").agg(F.sum("_n").alias("_n"))
-    nb_modes = modes_from_counts(nb_counts, ["Author_ID", "date", "neighbour"], "Category")
-    votes = nb_modes.groupBy("Author_ID", "date", "value").agg(F.count(F.lit(1)).alias("_n"))
+    nb_counts = nb.groupBy("neighbour", "date", "Category").agg(F.sum("_n").alias("_n"))
+    nb_modes = modes_from_counts(nb_counts, ["neighbour", "date"], "Category")
+    votes = (edges.join(nb_modes, ["neighbour", "date"])
+             .groupBy("Author_ID", "date", "value").agg(F.count(F.lit(1)).alias("_n")))
     best = modes_from_counts(votes, ["Author_ID", "date"], "value")
     return best.select("Author_ID", "date", F.col("value").cast("int").alias("Category"),
                        F.col("support").alias("votes"), F.col("total").alias("neighbours"))

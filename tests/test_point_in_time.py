@@ -43,3 +43,43 @@ def test_search_and_sort_agree_on_tables(spark, sf001):
     a = sorted(overall_modes(tasks, hist).collect())
     b = sorted(overall_modes(tasks, hist, max_broadcast_cutoffs=0).collect())
     assert a == b and len(a) > 0
+
+
+def _brute_votes(tasks, hist, dated):
+    out = {}
+    for a, d in set(tasks):
+        if any(h_a == a and ts < d for h_a, _, ts in hist):
+            continue
+        papers = {p for x, p, ts in dated if x == a and ts < d}
+        neighbours = {x for x, p, _ in dated if p in papers and x != a}
+        modes = []
+        for n in neighbours:
+            c = Counter(cat for h_a, cat, ts in hist if h_a == n and ts < d)
+            if c:
+                modes.append(min(c, key=lambda k: (-c[k], k)))
+        if modes:
+            v = Counter(modes)
+            best = min(v, key=lambda k: (-v[k], k))
+            out[(a, d)] = (best, v[best], len(modes))
+    return out
+
+
+def test_neighbour_votes_match_brute_force(spark):
+    from fieldfill.plans.papers import neighbour_votes
+    d1, d2 = _day(10), _day(20)
+    # Papers: (author, paper, time). Author 1 is cold at both dates; author 5
+    # has history, so it is not cold; paper 9 lies exactly at d1 (not before).
+    dated = [(1, 100, _day(1)), (2, 100, _day(1)), (3, 100, _day(1)), (4, 100, _day(1)),
+             (1, 101, _day(12)), (6, 101, _day(12)), (1, 9, d1), (7, 9, d1),
+             (5, 102, _day(2)), (2, 102, _day(2)), (8, 103, _day(3)), (9, 103, _day(3))]
+    # Labelled history (author, category, time): 2 and 3 tie on counts, 4 has
+    # none before d1, 6 labels only after d1, 7 labels at d1.
+    hist = [(2, 5, _day(0)), (2, 5, _day(2)), (2, 3, _day(4)), (3, 3, _day(1)), (3, 4, _day(1)),
+            (4, 9, _day(15)), (6, 3, _day(11)), (7, 1, d1), (5, 2, _day(0)), (8, 2, _day(1))]
+    tasks = [(1, d1), (1, d2), (1, d2), (5, d1), (9, d2)]
+    t = spark.createDataFrame(tasks, "Author_ID long, date timestamp_ntz")
+    h = spark.createDataFrame(hist, "Author_ID long, Category int, Submission_Date timestamp_ntz")
+    p = spark.createDataFrame(dated, "Author_ID long, Paper_ID long, Submission_Date timestamp_ntz")
+    got = {(r["Author_ID"], r["date"]): (r["Category"], r["votes"], r["neighbours"])
+           for r in neighbour_votes(t, h, p).collect()}
+    assert got == _brute_votes(tasks, hist, dated)
