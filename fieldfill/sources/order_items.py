@@ -58,17 +58,19 @@ def strip_codes(df: DataFrame) -> DataFrame:
 def clean_order_items(raw: DataFrame) -> DataFrame:
     """One current, stripped row per document item.
 
-    A single window, partitioned by item key, keeps the latest loaded version
-    of each item. Rows equal in item key and load time are copies of each
-    other, so taking one row at the latest load time also drops exact
-    repeats; no separate de-duplication pass (an extra sort of the whole
-    extract) is needed. The whole curation is one shuffle by item key, which
-    no hot key can unbalance since item keys are unique up to their
-    versions. The result is idempotent and independent of input order.
+    The rows are hash-partitioned once by item key. Within that partitioning,
+    exact repeat rows are dropped (a hash aggregate over whole rows, which the
+    item-key partitioning already clusters, so it adds no shuffle) and one
+    window keeps the latest loaded version of each item. The whole curation
+    is a single shuffle that no hot key can unbalance, since item keys are
+    unique up to their versions. The result is idempotent and independent of
+    input order.
     """
     stripped = strip_codes(raw)
     latest = Window.partitionBy(*ITEM_KEYS).orderBy(F.col(VERSION_COL).desc())
     return (stripped
+            .repartition(*ITEM_KEYS)
+            .distinct()
             .withColumn("_version_rank", F.row_number().over(latest))
             .where(F.col("_version_rank") == 1)
             .drop("_version_rank"))
