@@ -11,13 +11,14 @@ aggregations (:mod:`fieldfill.operators.modes`). Any number of levels and
 targets is fitted in one scan and one plan, and every level sees all training
 rows.
 
-Scoring: each level is one left equi-join of the rows with that level's
-model entries on the key array, producing a hit struct; the answer is the
-first non-NULL hit in level order. Levels whose measured entry counts fit a
-broadcast budget share one broadcast table, so all their joins run inside a
-single pipelined stage with no shuffle of the scored rows; larger levels
-(keys built on customers grow with the data) stay ordinary shuffle joins,
-where adaptive execution splits skewed keys.
+Scoring: the rows are left-joined once per distinct probe key shape with
+the entries of every level probed by that key, pivoted into one row per key,
+producing a hit struct per level; the answer is the first non-NULL hit in
+level order. Shapes whose measured entry counts fit a broadcast budget are
+broadcast, so all their joins run inside a single pipelined stage with no
+shuffle of the scored rows; larger ones (keys built on customers grow with
+the data) stay ordinary shuffle joins, where adaptive execution splits
+skewed keys. Several targets are filled in one pass over the rows.
 Because thresholds only remove entries and never change a key's winner, one
 fit at support 1 and one set of joins can serve any number of threshold,
 ablation or ordering variants (:func:`resolve`).
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldfill.functions.text import key_array, normalize_key_sql, sql_ref
+from fieldfill.functions.text import normalize_key_sql, sql_ref
 from fieldfill.operators.modes import modes_from_counts, pair_counts
 
 MODEL_SCHEMA = T.StructType([
@@ -230,11 +231,10 @@ class FittedCascades:
     """A model table together with the size of each of its levels.
 
     The sizes come from one small aggregate over the stored model (one row
-    per target and level). Levels are taken smallest first into one shared
-    broadcast table until ``broadcast_entries`` is reached; defaults always
-    fit. Every probe of a small level joins that same broadcast, keyed by
-    (target, level, key), so Spark ships it once and reuses it for all
-    levels of all targets. Larger levels are shuffle joins.
+    per target and level). Levels are marked small, smallest first, until
+    their entries reach ``broadcast_entries``; defaults always fit. Only
+    small levels are ever broadcast, so the broadcast total stays within
+    that budget however the data grows. Larger levels are shuffle joins.
     """
 
     model: DataFrame
@@ -260,84 +260,130 @@ class FittedCascades:
     def is_small(self, target: str, level: int) -> bool:
         return (target, level) in self.small or (target, level) not in self.sizes
 
+    def entries(self, target: str, level: int) -> DataFrame:
+        part = self.model.where((F.col("target") == target) & (F.col("level") == level))
+        return F.broadcast(part) if self.is_small(target, level) else part
+
     def shared(self) -> DataFrame:
-        """All small levels as one table keyed by [target, level, key parts...]."""
+        """All small levels as one broadcast table keyed by [target, level, key parts...].
+
+        Every probe of a small level joins this same table, so Spark ships it
+        once and reuses the exchange for all levels of all targets.
+        """
         if "_shared" not in self.__dict__:
             cond = F.lit(False)
             for t, lv in sorted(self.small):
                 cond = cond | ((F.col("target") == t) & (F.col("level") == lv))
-            self.__dict__["_shared"] = self.model.where(cond).select(
+            self.__dict__["_shared"] = F.broadcast(self.model.where(cond).select(
                 F.concat(F.array(F.col("target"), F.col("level").cast("string")), F.col("key")).alias("_mk"),
-                _entry_struct())
+                _entry_struct().alias("_e")))
         return self.__dict__["_shared"]
 
-    def level_entries(self, target: str, level: int) -> DataFrame:
-        """One large level's entries, for a shuffle join on the key."""
-        return self.model.where((F.col("target") == target) & (F.col("level") == level)).select(
-            F.col("key").alias("_mk"), _entry_struct())
-
-    def entries(self, target: str, level: int) -> DataFrame:
-        part = self.model.where((F.col("target") == target) & (F.col("level") == level))
-        return F.broadcast(part) if self.is_small(target, level) else part
+    def pivoted(self, members: Sequence[tuple[str, int]], tag: str) -> DataFrame:
+        """Entries of large lookups that are probed with the same key, one row per key.
 
-    def probe_key(self, target: str, level: int, parts: Sequence[str] | None) -> str:
-        """SQL text of the probe key of one level."""
-        key = ("array(" + ", ".join(normalize_key_sql(p) for p in parts) + ")") if parts \
-            else "CAST(array() AS ARRAY<STRING>)"
-        if self.is_small(target, level):
-            return f"concat(array({_sql_text(target)}, '{level}'), {key})"
-        return key
+        Column ``{tag}_mk`` is the key and ``{tag}_m{j}`` the entry of the
+        j-th member (NULL where that lookup lacks the key). Keys are unique
+        within a lookup, so each group holds at most one row per member and
+        the aggregate never gathers more than that; a single lookup needs no
+        aggregate at all.
+        """
+        def of(t: str, lv: int) -> Column:
+            return (F.col("target") == t) & (F.col("level") == lv)
 
-    def right_side(self, target: str, level: int, tag: str) -> DataFrame:
-        """Entries to join for one probe; small levels all read the one shared broadcast."""
-        base = F.broadcast(self.shared()) if self.is_small(target, level) else self.level_entries(target, level)
-        return base.select(F.col("_mk").alias(f"{tag}_mk"), F.col("_e").alias(f"{tag}_e"))
+        if len(members) == 1:
+            return self.model.where(of(*members[0])).select(
+                F.col("key").alias(f"{tag}_mk"), _entry_struct().alias(f"{tag}_m0"))
+        cond = F.lit(False)
+        for m in members:
+            cond = cond | of(*m)
+        cols = [F.max(F.when(of(*m), _entry_struct())).alias(f"{tag}_m{j}") for j, m in enumerate(members)]
+        return self.model.where(cond).groupBy(F.col("key").alias(f"{tag}_mk")).agg(*cols)
 
 
 def _entry_struct() -> Column:
-    return F.struct(F.col("value"), F.col("support"), F.col("total")).alias("_e")
+    return F.struct(F.col("value"), F.col("support"), F.col("total"))
 
 
-def probe(rows: DataFrame, fitted: FittedCascades, spec: CascadeSpec,
-          prefix: str = "_hit") -> DataFrame:
-    """Add one hit struct per level (``{prefix}{i}``) and one for the default (``{prefix}0``).
+def _key_sql(parts: Sequence[str] | None) -> str:
+    if not parts:
+        return "CAST(array() AS ARRAY<STRING>)"
+    return "array(" + ", ".join(normalize_key_sql(p) for p in parts) + ")"
+
+
+def _probe_list(spec: CascadeSpec) -> list[tuple[int, int, tuple[str, ...] | None, Level | None]]:
+    """(hit index, fitted level probed, probe key parts, level) of every level, then the default (index 0)."""
+    out = []
+    for i, lv in enumerate(spec.levels, 1):
+        src = lv.lookup_of or i
+        parts = lv.probe_keys or (spec.levels[src - 1].keys if lv.lookup_of else lv.keys)
+        out.append((i, src, tuple(parts), lv))
+    out.append((0, spec.default_level, None, None))
+    return out
+
+
+def probe_many(rows: DataFrame, fitted: FittedCascades, specs: Sequence[CascadeSpec],
+               prefixes: Sequence[str]) -> DataFrame:
+    """Add one hit struct per level of every spec (``{prefix}{i}``; ``{prefix}0`` for the default).
+
+    Small levels all join the one shared broadcast (:meth:`FittedCascades.shared`),
+    inside a single pipelined stage with no shuffle of the rows. Large levels
+    (customer and ship-to keys, which grow with the data) are shuffle joins;
+    those probed with the same key, whatever the target, share one join whose
+    entries are pivoted into one row per key. Across the eight sales fields
+    the twenty customer and ship-to levels need ten such joins, and header
+    and item Incoterms, which share all their keys, cost no more than one
+    of them. Adaptive execution splits skewed keys of the shuffle joins.
 
     A hit is NULL when the level does not hold the row's key, when its guard
-    is false, or when ``skip_empty`` and the entry's value is ''. The plan is
-    one projection of all probe keys, one left join per level and one final
-    projection, each written as SQL text, so it stays small and cheap to
-    build however many levels there are.
+    is false, or when ``skip_empty`` and the entry's value is ''.
     """
-    rows = with_derived(rows, [spec])
+    rows = with_derived(rows, specs)
     keep = [f"`{c}`" for c in rows.columns]
-    t = spec.model_target
-    probes = []
-    for i, lv in enumerate(spec.levels, 1):
-        src = lv.lookup_of or i
-        src_level = spec.levels[src - 1]
-        parts = lv.probe_keys or (src_level.keys if lv.lookup_of else lv.keys)
-        probes.append((i, src, parts, lv))
-    probes.append((0, spec.default_level, None, None))
-    rows = rows.selectExpr("*", *[f"{fitted.probe_key(t, src, parts)} AS {prefix}{i}_pk"
-                                  for i, src, parts, _ in probes])
-    for i, src, _, _ in probes:
-        tag = f"{prefix}{i}"
-        rows = rows.join(fitted.right_side(t, src, tag), F.col(f"{tag}_pk") == F.col(f"{tag}_mk"), "left")
+    joins: dict[tuple, list[tuple[str, int]]] = {}
+    slots = []
+    for spec, prefix in zip(specs, prefixes):
+        t = spec.model_target
+        for i, src, parts, lv in _probe_list(spec):
+            key = _key_sql(parts)
+            if fitted.is_small(t, src):
+                jkey = ("small", f"concat(array({_sql_text(t)}, '{src}'), {key})")
+            else:
+                jkey = ("large", key)
+            members = joins.setdefault(jkey, [])
+            if (t, src) not in members:
+                members.append((t, src))
+            slots.append((spec, prefix, i, lv, jkey, (t, src)))
+    tags = {j: f"_g{n}" for n, j in enumerate(joins)}
+    rows = rows.selectExpr("*", *[f"{j[1]} AS {tags[j]}_pk" for j in joins])
+    for j, members in joins.items():
+        tag = tags[j]
+        if j[0] == "small":
+            right = fitted.shared().select(F.col("_mk").alias(f"{tag}_mk"), F.col("_e").alias(f"{tag}_m0"))
+        else:
+            right = fitted.pivoted(members, tag)
+        rows = rows.join(right, F.col(f"{tag}_pk") == F.col(f"{tag}_mk"), "left")
     hits = []
-    for i, _, _, lv in probes:
-        tag = f"{prefix}{i}"
-        present = [f"{tag}_mk IS NOT NULL"]
+    for spec, prefix, i, lv, j, member in slots:
+        entry = f"{tags[j]}_m{joins[j].index(member)}"
+        present = [f"{entry} IS NOT NULL"]
         if lv is not None and lv.skip_empty:
-            present.append(f"NOT ({tag}_e.value <=> '')")
+            present.append(f"NOT ({entry}.value <=> '')")
         if lv is not None and lv.guard:
             present.append(f"coalesce(({lv.guard}), FALSE)")
         level = i if i else spec.default_level
         hits.append(f"CASE WHEN {' AND '.join(present)} THEN CAST(named_struct('level', {level}, "
-                    f"'value', {tag}_e.value, 'support', {tag}_e.support, 'total', {tag}_e.total) "
-                    f"AS {HIT_TYPE}) END AS {tag}")
+                    f"'value', {entry}.value, 'support', {entry}.support, 'total', {entry}.total) "
+                    f"AS {HIT_TYPE}) END AS {prefix}{i}")
     return rows.selectExpr(*keep, *hits)
 
 
+def probe(rows: DataFrame, fitted: FittedCascades, spec: CascadeSpec,
+          prefix: str = "_hit") -> DataFrame:
+    """Add one hit struct per level (``{prefix}{i}``) and one for the default (``{prefix}0``)."""
+    return probe_many(rows, fitted, [spec], [prefix])
+
+
 def resolve(spec: CascadeSpec, order: Sequence[int] | None = None,
             supports: Mapping[int, int] | None = None, prefix: str = "_hit",
             use_default: bool = True) -> Column:
@@ -370,6 +416,52 @@ def hit_columns(spec: CascadeSpec, prefix: str = "_hit") -> list[str]:
     return [f"{prefix}{i}" for i in range(len(spec.levels) + 1)]
 
 
+def shared_large_probes(fitted: FittedCascades, specs: Sequence[CascadeSpec]) -> int:
+    """How many shuffle joins filling ``specs`` in one pass saves: large lookups whose probe key
+    another large lookup of the specs already uses."""
+    shapes: dict[str, set] = {}
+    for spec in specs:
+        for _, src, parts, _ in _probe_list(spec):
+            if not fitted.is_small(spec.model_target, src):
+                shapes.setdefault(_key_sql(parts), set()).add((spec.model_target, src))
+    return sum(len(m) - 1 for m in shapes.values())
+
+
+def predict_many(rows: DataFrame, fitted: FittedCascades, specs: Sequence[CascadeSpec],
+                 keys: Sequence[str], with_support: bool = False,
+                 one_pass: bool | None = None) -> DataFrame:
+    """One row per (input row, spec): ``keys``, target, actual, prediction, hit_level [, support, total].
+
+    In one pass, all specs are probed in one plan (:func:`probe_many`) and
+    each input row is expanded into its per-target answers at the end, so
+    the rows are read once and shuffled once per large key shape, whatever
+    the number of targets. Otherwise each spec is its own pipeline and the
+    results are unioned; with every lookup broadcast that is cheaper, since
+    no shuffle is shared and each pipeline stays small. ``None`` picks one
+    pass exactly when it saves shuffle joins (:func:`shared_large_probes`).
+    """
+    if one_pass is None:
+        one_pass = shared_large_probes(fitted, specs) > 0
+    if not one_pass:
+        extra = ("support", "total") if with_support else ()
+        parts = [predict(rows, fitted, s).select(
+            *keys, F.lit(s.model_target).alias("target"), F.col(s.target).cast("string").alias("actual"),
+            "prediction", F.col("hit_level").cast("int"), *extra) for s in specs]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    prefixes = [f"_h{n}_" for n in range(len(specs))]
+    probed = probe_many(rows, fitted, specs, prefixes)
+    answers = [f"named_struct('target', {_sql_text(s.model_target)}, "
+               f"'actual', CAST({sql_ref(s.target)} AS STRING), "
+               f"'answer', {resolve_sql(s, prefix=p)})" for s, p in zip(specs, prefixes)]
+    extra = ["_r.answer.support AS support", "_r.answer.total AS total"] if with_support else []
+    return probed.selectExpr(*[f"`{k}`" for k in keys], f"explode(array({', '.join(answers)})) AS _r").selectExpr(
+        *[f"`{k}`" for k in keys], "_r.target AS target", "_r.actual AS actual",
+        "_r.answer.value AS prediction", "CAST(_r.answer.level AS INT) AS hit_level", *extra)
+
+
 def predict(rows: DataFrame, fitted: FittedCascades, spec: CascadeSpec) -> DataFrame:
     """Rows with prediction, hit_level, support and total appended.
 
