@@ -57,22 +57,30 @@ def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(clean, string_columns(clean))
 
 
-def approx_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.02,
+def approx_profile(df: DataFrame, columns: Sequence[str], lg_config_k: int = 14,
                    exact_below: int = 100) -> DataFrame:
     """Rows and NULLs exactly, distinct values approximately, in one scan plus a small exact pass.
 
-    The HyperLogLog estimate is within a few percent. Columns whose estimate
-    is small (so that their true count may be at most ``exact_below``) are
-    counted exactly in a second pass over just those columns, whose distinct
-    values are few by construction.
+    Distinct values are estimated with mergeable HyperLogLog sketches
+    (``hll_sketch_agg``, 2^lg_config_k buckets; relative standard error about
+    1.04 / 2^(lg_config_k / 2), 0.8% at the default), which every map task
+    builds and the final task merges, so the scan stays one pass however
+    large the table. Columns whose estimate is small (so that their true
+    count may be at most ``exact_below``) are counted exactly in a second
+    pass over just those columns, whose distinct values are few by
+    construction.
     """
     n = F.count(F.lit(1))
     first = df.agg(n.alias("_rows"), *[F.struct(
         F.count_if(F.col(c).isNull()).alias("nulls"),
-        F.approx_count_distinct(c, rsd).alias("approx")).alias(c) for c in columns])
-    stats = unpivot_struct(first, columns)
-    small = [r["column_name"] for r in stats.where(F.col("approx") <= 3 * exact_below)
-             .select("column_name").collect()]
+        F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias("approx")).alias(c) for c in columns])
+    # One row with one small struct per column: read it once, so the scan is not repeated.
+    row = first.collect()[0]
+    spark = df.sparkSession
+    stats = spark.createDataFrame(
+        [(row["_rows"], c, row[c]["nulls"], row[c]["approx"]) for c in columns],
+        "_rows long, column_name string, nulls long, approx long")
+    small = [c for c in columns if row[c]["approx"] <= 3 * exact_below]
     if small:
         exact = (pair_counts(unpivot(df, small), ["column_name"], "v")
                  .groupBy("column_name").agg(F.count("v").alias("_exact")))
@@ -83,13 +91,6 @@ def approx_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.02,
                         F.coalesce(F.col("_exact"), F.col("approx")).cast("double").alias("approx_distinct"))
 
 
-def unpivot_struct(one_row: DataFrame, columns: Sequence[str]) -> DataFrame:
-    recs = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`.nulls").alias("nulls"),
-                     F.col(f"`{c}`.approx").alias("approx")) for c in columns]
-    return one_row.select("_rows", F.explode(F.array(*recs)).alias("_r")).select(
-        "_rows", "_r.column_name", "_r.nulls", "_r.approx")
-
-
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast profile of every text column over all raw item rows."""
     raw = read_order_items(spark, table_path(data_dir, "order_items"))
