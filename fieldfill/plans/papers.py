@@ -194,7 +194,9 @@ def cooccurrence_pairs(spark: SparkSession, data_dir: str, cutoff: _dt.datetime
     pairs = (a.select("Paper_ID", F.col("Author_ID").alias("src"))
              .join(a.select("Paper_ID", F.col("Author_ID").alias("dst")), "Paper_ID")
              .where(F.col("src") != F.col("dst")))
-    return pairs.groupBy("src", "dst").agg(F.count_distinct("Paper_ID").alias("papers"))
+    # Authorships are distinct and papers appear once, so each (paper, src, dst)
+    # occurs once and a plain count is the number of shared papers.
+    return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("papers"))
 
 
 def cold_start(tasks: DataFrame, hist: DataFrame, dated: DataFrame) -> DataFrame:
