@@ -68,13 +68,36 @@ def task_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def own_modes(tasks: DataFrame, hist: DataFrame) -> DataFrame:
-    """(Author_ID, date, Category, weight): weighted mode of the author's history before each task date."""
-    daily = hist.groupBy("Author_ID", "Category", "Submission_Date").agg(F.count(F.lit(1)).alias("_n"))
-    cut = tasks.select("Author_ID", "date").distinct()
-    joined = cut.join(daily, "Author_ID").where(F.col("Submission_Date") < F.col("date"))
-    weighted = joined.withColumn("_w", recency_weight("Submission_Date", F.col("date")) * F.col("_n"))
-    return mode_table(weighted, ["Author_ID", "date"], "Category", weight="_w").select(
-        "Author_ID", "date", F.col("value").cast("int").alias("Category"), F.col("support").alias("weight"))
+    """(Author_ID, date, Category, weight): weighted mode of the author's history before each task date.
+
+    With the stepwise recency weights (4, 3, 2 within one, two, three
+    calendar years, else 1), an author's weight for a category before date d
+    is 4 C(d) - C(d - 1y) - C(d - 2y) - C(d - 3y), where C(x) counts that
+    author's rows of that category strictly before x. One window per
+    (author, category), ordered by time over the author's daily counts and
+    four markers per task date, gives every C as a running sum, so no history
+    row is ever paired with a task date: the work is linear in history plus
+    markers however many dates an author has.
+    """
+    daily = (hist.groupBy("Author_ID", "Category", F.col("Submission_Date").alias("_ts"))
+             .agg(F.count(F.lit(1)).alias("_n")))
+    points = tasks.select("Author_ID", "date").distinct().select(
+        "Author_ID", "date", F.posexplode(F.array(*[
+            F.timestamp_add("YEAR", F.lit(-y), F.col("date").cast("timestamp_ntz")) for y in range(4)
+        ])).alias("_k", "_ts"))
+    markers = (points.join(daily.select("Author_ID", "Category").distinct(), "Author_ID")
+               .withColumn("_n", F.lit(0)).withColumn("_mark", F.lit(1)))
+    events = daily.withColumn("_mark", F.lit(0)).unionByName(markers, allowMissingColumns=True)
+    # A marker sorts before history at the same instant: C(x) counts rows strictly before x.
+    upto = Window.partitionBy("Author_ID", "Category").orderBy(F.col("_ts"), F.col("_mark").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = events.withColumn("_c", F.sum("_n").over(upto)).where(F.col("_mark") == 1)
+    weights = counted.groupBy("Author_ID", "date", "Category").agg(
+        (F.lit(4) * F.sum(F.when(F.col("_k") == 0, F.col("_c")))
+         - F.sum(F.when(F.col("_k") > 0, F.col("_c")))).cast("long").alias("_w"))
+    best = modes_from_counts(weights.where(F.col("_w") > 0), ["Author_ID", "date"], "Category", count="_w")
+    return best.select("Author_ID", "date", F.col("value").cast("int").alias("Category"),
+                       F.col("support").alias("weight"))
 
 
 def _cutoffs_at_or_before(ts: Column, cuts: Column, n_cuts: int) -> Column:

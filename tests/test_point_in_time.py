@@ -83,3 +83,43 @@ def test_neighbour_votes_match_brute_force(spark):
     got = {(r["Author_ID"], r["date"]): (r["Category"], r["votes"], r["neighbours"])
            for r in neighbour_votes(t, h, p).collect()}
     assert got == _brute_votes(tasks, hist, dated)
+
+
+def _years_before(d, y):
+    try:
+        return d.replace(year=d.year - y)
+    except ValueError:  # 29 February
+        return d.replace(year=d.year - y, day=28)
+
+
+def _brute_own(tasks, hist):
+    out = {}
+    for a, d in set(tasks):
+        w = Counter()
+        for h_a, cat, ts in hist:
+            if h_a == a and ts < d:
+                w[cat] += 4 if ts >= _years_before(d, 1) else 3 if ts >= _years_before(d, 2) \
+                    else 2 if ts >= _years_before(d, 3) else 1
+        if w:
+            best = min(w, key=lambda k: (-w[k], k))
+            out[(a, d)] = (best, w[best])
+    return out
+
+
+def test_own_weighted_modes_match_brute_force(spark):
+    from fieldfill.plans.papers import own_modes
+    T = dt.datetime
+    d1, d2, d3 = T(2021, 1, 1), T(2022, 1, 1), T(2024, 2, 29)
+    # Odd rows: history exactly one, two and three years before a date (the
+    # lower bounds are inclusive), history exactly at a date (not before it),
+    # repeated rows, a tie between categories, a leap day, and an author with
+    # many task dates.
+    hist = [(1, 5, T(2020, 1, 1)), (1, 6, T(2019, 1, 1)), (1, 6, T(2018, 1, 1)), (1, 6, T(2017, 6, 1)),
+            (1, 5, d1), (1, 5, d1), (2, 3, T(2019, 12, 31)), (2, 4, T(2020, 1, 1)),
+            (2, 3, T(2021, 6, 1)), (3, 7, T(2021, 2, 28)), (3, 8, T(2023, 3, 1)), (3, 8, T(2023, 3, 1))]
+    many = [(3, T(2021, 1, 1) + dt.timedelta(days=40 * i)) for i in range(30)]
+    tasks = [(1, d1), (1, d2), (2, d1), (2, d2), (3, d3), (4, d2), (1, d1)] + many
+    t = spark.createDataFrame(tasks, "Author_ID long, date timestamp_ntz")
+    h = spark.createDataFrame(hist, "Author_ID long, Category int, Submission_Date timestamp_ntz")
+    got = {(r["Author_ID"], r["date"]): (r["Category"], r["weight"]) for r in own_modes(t, h).collect()}
+    assert got == _brute_own(tasks, hist)
