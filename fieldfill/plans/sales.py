@@ -18,7 +18,7 @@ from fieldfill.operators.evaluation import is_right
 from fieldfill.operators.modes import mode_table
 from fieldfill.plans import sales_specs as S
 from fieldfill.sources.order_items import (
-    ITEM_KEYS, clean_order_items as _clean, history_before as _history, read_order_items,
+    ITEM_KEYS, UNSTRIPPED, clean_order_items as _clean, history_before as _history, read_order_items,
     test_rows, train_rows)
 from fieldfill.sources.tables import table_path
 from fieldfill.sources.workspace import materialize, output_path
@@ -31,15 +31,20 @@ def curated_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(read_order_items(spark, table_path(data_dir, "order_items")))
 
 
-def sales_splits(spark: SparkSession, data_dir: str, materialized: bool = False) -> tuple[DataFrame, DataFrame]:
+def sales_splits(spark: SparkSession, data_dir: str, materialized: bool = False,
+                 keep_free_text: bool = False) -> tuple[DataFrame, DataFrame]:
     """Training history and later items of the curated table.
 
     ``materialized`` writes the curated table once, for jobs that read it
     many times; both splits then read that table, with the date filter
-    pushed down to the scan.
+    pushed down to the scan. The written copy leaves out the free-text
+    columns (amount and item description), which no cascade reads and which
+    can be the widest columns of the extract, unless ``keep_free_text``.
     """
     clean = curated_items(spark, data_dir)
     if materialized:
+        if not keep_free_text:
+            clean = clean.drop(*UNSTRIPPED)
         clean = materialize(clean, "curated_order_items")
     return train_rows(clean), test_rows(clean)
 
