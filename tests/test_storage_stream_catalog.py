@@ -1,4 +1,4 @@
-"""Round trips of stored models, JSON document import, and a restarted streaming fill."""
+"""Round trips of stored models, JSON document import, and restarted streaming fills."""
 
 from __future__ import annotations
 
@@ -15,7 +15,8 @@ from fieldfill.plans.catalog import catalog_summary, field_catalog_table
 from fieldfill.sources.models import import_legacy_lookups, load_model, save_model
 from fieldfill.sources.order_items import ORDER_ITEMS_SCHEMA
 from fieldfill.sources.workspace import output_path
-from fieldfill.streaming.fill_stream import read_filled, start_fill_stream
+from fieldfill.streaming.fill_stream import (
+    read_filled, read_filled_fields, start_bundle_stream, start_fill_stream)
 
 
 def sorted_rows(df):
@@ -102,3 +103,20 @@ def test_stream_fill_survives_a_restart(spark, sf0001):
     run()
     expected = sales.predict_payment_terms(spark, sf0001)
     assert sorted_rows(read_filled(spark, table)) == sorted_rows(expected)
+
+
+def test_bundle_stream_equals_batch_fill_after_a_restart(spark, sf0001):
+    train, test = sales.sales_splits(spark, sf0001, materialized=True)
+    bundle = output_path(spark, "stream_bundle")
+    batch = FieldAutocomplete(S.ALL_SPECS, model_path=bundle).fit(train).transform(test)
+    base = tempfile.mkdtemp(prefix="fieldfill-bundle-stream-")
+    source = os.path.join(base, "incoming")
+    os.makedirs(source)
+    raw = spark.read.schema(ORDER_ITEMS_SCHEMA).parquet(f"{sf0001}/order_items.parquet")
+    mid = raw.agg(F.expr("percentile_approx(LOADED_AT, array(0.5))")[0].alias("mid")).first().mid
+    table, checkpoint = os.path.join(base, "scored"), os.path.join(base, "checkpoint")
+    for name, part in [("part1.parquet", raw.where(F.col("LOADED_AT") < mid)),
+                       ("part2.parquet", raw.where(F.col("LOADED_AT") >= mid))]:
+        pq.write_table(part.toArrow(), os.path.join(source, name), coerce_timestamps="us")
+        start_bundle_stream(spark, source, bundle, table, checkpoint).awaitTermination()
+    assert sorted_rows(read_filled_fields(spark, table)) == sorted_rows(batch)
