@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfill.llm.text_features import plain_words
+from fieldfill.llm.text_features import plain_words, python_rows
 from fieldfill.sources.workspace import materialize
 
 WINDOW = 10
@@ -128,7 +128,7 @@ def _searcher(block: list[tuple[int, str]], window: int):
         if not made:  # each worker builds the set once
             made.append(WindowSet(block, window))
         rows = []
-        for text in texts.to_pylist():
+        for text in python_rows(texts):
             n, hit, items = made[0].search(text)
             rows.append({"n_words": n, "runs": _runs(hit) if items else [],
                          "items": sorted(str(i) for i in items if i is not None)})
@@ -138,7 +138,7 @@ def _searcher(block: list[tuple[int, str]], window: int):
 
 def _merge(*blocks: pa.Array) -> pa.Array:
     rows = []
-    for found in zip(*(b.to_pylist() for b in blocks)):
+    for found in python_rows(*blocks):
         hit = np.zeros(found[0]["n_words"], bool)
         for run in (r for f in found for r in f["runs"]):
             hit[run["start"]:run["start"] + run["length"]] = True

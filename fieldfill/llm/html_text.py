@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfill.llm.text_features import python_rows
+
 # Elements that never have content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is text without tags, up to their own end tag.
@@ -249,7 +251,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Other columns pass unchanged; an earlier ``text`` column is replaced.
     """
     def rendered(pages: pa.Array) -> pa.Array:
-        return pa.array([None if p is None else render(parse(p)) for p in pages.to_pylist()], pa.string())
+        return pa.array([None if p is None else render(parse(p)) for p in python_rows(pages)], pa.string())
 
     return pages.withColumn("text", F.arrow_udf(rendered, "string")("html"))
 

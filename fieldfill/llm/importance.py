@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfill.llm.text_features import bounded_sample, word_hashes
+from fieldfill.llm.text_features import bounded_sample, python_rows, word_hashes
 from fieldfill.sources.workspace import materialize
 
 BITS = 14
@@ -39,7 +39,7 @@ def log_ratios(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     def count(batches):
         counts = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
-            for text, target in zip(*(c.to_pylist() for c in batch.columns)):
+            for text, target in python_rows(*batch.columns):
                 found = np.bincount(ngram_buckets(text), minlength=1 << BITS)
                 counts[0] += found
                 if target:
@@ -93,7 +93,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, keep: float = 0.8, seed: in
 
     def weigh(texts: pa.Array) -> pa.Array:
         rows = []
-        for text in texts.to_pylist():
+        for text in python_rows(texts):
             buckets = ngram_buckets(text)
             rows.append(float(ratios[buckets].sum() / np.sqrt(len(buckets))) if len(buckets) else 0.0)
         return pa.array(rows, pa.float64())

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfill.llm.text_features import bounded_sample, character_buckets, is_held_out
+from fieldfill.llm.text_features import bounded_sample, character_buckets, is_held_out, python_rows
 
 UNDETERMINED = "und"
 SIZES = (1, 2, 3)
@@ -57,7 +57,7 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     def count(batches):
         found, rows = np.zeros(1 << BITS, np.int64), 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in python_rows(batch.column(0)):
                 seen = np.zeros(1 << BITS, bool)
                 for buckets in character_buckets(text.lower(), SIZES, BITS):
                     seen[buckets] = True
@@ -74,14 +74,16 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def _term_frequencies(texts: pa.Array) -> pa.Array:
+    # Packed numbers, since lists of Python objects would fill the driver.
     rows = []
-    for text in texts.to_pylist():
+    for text in python_rows(texts):
         counts = np.zeros(1 << BITS, np.int64)
         for buckets in character_buckets((text or "").lower(), SIZES, BITS):
             counts += np.bincount(buckets, minlength=1 << BITS)
         used = np.flatnonzero(counts)
-        rows.append({"buckets": used.tolist(), "shares": (counts[used] / max(1, counts.sum())).tolist()})
-    return pa.array(rows, pa.struct([("buckets", pa.list_(pa.int32())), ("shares", pa.list_(pa.float64()))]))
+        rows.append({"buckets": used.astype(np.int32).tobytes(),
+                     "shares": (counts[used] / max(1, counts.sum())).astype(np.float32).tobytes()})
+    return pa.array(rows, pa.struct([("buckets", pa.binary()), ("shares", pa.binary())]))
 
 
 def train_ftrl(examples: list[tuple[np.ndarray, np.ndarray, int]], features: int, classes: int, *, epochs: int = 4,
@@ -127,7 +129,7 @@ def fit(labelled: DataFrame, fit_rows: int = 4000) -> LanguageModel:
     usable = labelled.select("doc_id", "text", "lang").where("text is not null and text != '' and lang is not null")
     chosen = bounded_sample(usable, "doc_id", "lang", fit_rows)
     rows = (usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-            .select("doc_id", "lang", F.arrow_udf(_term_frequencies, "buckets array<int>, shares array<double>")("text")
+            .select("doc_id", "lang", F.arrow_udf(_term_frequencies, "buckets binary, shares binary")("text")
                     .alias("terms")).collect())
     if not rows:
         return LanguageModel((), np.zeros((1 << BITS, 0), np.float32), np.zeros(0))
@@ -137,8 +139,9 @@ def fit(labelled: DataFrame, fit_rows: int = 4000) -> LanguageModel:
     examples = []
     rows.sort(key=lambda r: (r.doc_id, r.lang))
     for r in (rows[i] for i in np.random.default_rng(0).permutation(len(rows))):
-        index = np.array(r.terms.buckets, np.int64)
-        examples.append((np.append(index, 1 << BITS), np.append(np.array(r.terms.shares) * idf[index] * SCALE, 1.0),
+        index = np.frombuffer(r.terms.buckets, np.int32)
+        values = np.frombuffer(r.terms.shares, np.float32) * idf[index] * SCALE
+        examples.append((np.append(index, np.int32(1 << BITS)), np.append(values, 1.0).astype(np.float32),
                          languages.index(r.lang)))
     left_out = examples[::5] if len(examples) >= 50 else examples
     training = [e for i, e in enumerate(examples) if i % 5] if len(examples) >= 50 else examples
@@ -154,7 +157,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     pass unchanged; an earlier ``language`` column is replaced.
     """
     def predict(texts: pa.Array) -> pa.Array:
-        found = [model.predict(t) for t in texts.to_pylist()]
+        found = [model.predict(t) for t in python_rows(texts)]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 

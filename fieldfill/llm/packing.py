@@ -19,7 +19,9 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from fieldfill.llm.text_features import python_rows
 from fieldfill.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -96,24 +98,22 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS,
     def cut(batches):
         encoding, lane, ranks = load_encoding(vocabulary), TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.append(np.array(encoding.encode_ordinary(text or ""), np.uint32), np.uint32(end_id))
-                start = 0
-                for piece in range(-(-len(ids) // capacity)):
-                    end = start + ((len(ids) - 1) % capacity + 1 if piece == 0 else capacity)
-                    rows.append((doc_id, piece, start, end - start, ids[start:end].astype("<u4").tobytes(),
-                                 lane, ranks[end - start]))
-                    ranks[end - start] += 1
-                    start = end
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types)],
-                ["doc_id", "piece", "start", "length", "ids", "lane", "rank"])
+            for start in range(0, batch.num_rows, 128):
+                rows = []
+                for doc_id, text in python_rows(*batch.slice(start, 128).columns):
+                    ids = np.append(np.array(encoding.encode_ordinary(text or ""), np.uint32), np.uint32(end_id))
+                    at = 0
+                    for piece in range(-(-len(ids) // capacity)):
+                        length = capacity if piece else (len(ids) - 1) % capacity + 1
+                        rows.append((doc_id, piece, at, length, ids[at:at + length].astype("<u4").tobytes(),
+                                     lane, ranks[length]))
+                        ranks[length] += 1
+                        at += length
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                                 ["doc_id", "piece", "start", "length", "ids", "lane", "rank"])
 
     id_type = docs.schema["doc_id"].dataType
-    types = [None, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-    from pyspark.sql.pandas.types import to_arrow_type
-    types[0] = to_arrow_type(id_type)
+    types = [to_arrow_type(id_type), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
     return docs.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {id_type.simpleString()}, piece int, start long, length long, ids binary, lane long, rank long")
 

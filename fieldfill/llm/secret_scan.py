@@ -15,6 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfill.llm.text_features import python_rows
+
 KINDS = ("assign", "access", "hex", "novel")
 # Letters in the keyword match in either case, ASCII only.
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -95,7 +97,7 @@ def find_secrets(docs: DataFrame, threshold: float = NOVELTY, dictionary: str =
         if not made:
             made.append(NoveltyMeter(dictionary))
         rows = []
-        for text in texts.to_pylist():
+        for text in python_rows(texts):
             spans = pattern_spans(text) + novel_spans(text, made[0], threshold) if text else []
             spans.sort(key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
             rows.append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
@@ -112,7 +114,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """
     def cut(texts: pa.Array, secrets: pa.Array) -> pa.Array:
         rows = []
-        for text, spans in zip(texts.to_pylist(), secrets.to_pylist()):
+        for text, spans in python_rows(texts, secrets):
             if spans:
                 parts, end = [], 0
                 for s in spans:

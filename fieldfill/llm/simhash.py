@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfill.llm.components import connected_components
+from fieldfill.llm.text_features import python_rows
 from fieldfill.sources.workspace import materialize
 
 # The vantage point of all levels: any fixed bit pattern does.
@@ -53,7 +54,7 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``docs`` with a long column ``simhash`` of the whole text; other columns pass unchanged."""
     def prints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], pa.int64())
+        return pa.array([fingerprint(t, shingle_words) for t in python_rows(texts)], pa.int64())
 
     return docs.withColumn("simhash", F.arrow_udf(prints, "long")("text"))
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,16 @@ _WORD_TABLE = bytes(
 _TOKEN_TABLE = bytes(b + 32 if 65 <= b <= 90 else max(b, 32) for b in range(256))
 
 
+def python_rows(*columns: pa.Array, rows: int = 128) -> Iterator:
+    """Values of an Arrow column, or tuples of several, turned into Python objects a few rows at a time.
+
+    A batch of long texts thus never lies in memory twice.
+    """
+    for start in range(0, len(columns[0]), rows):
+        parts = [c.slice(start, rows).to_pylist() for c in columns]
+        yield from parts[0] if len(parts) == 1 else zip(*parts)
+
+
 def plain_words(text: str | None) -> list[bytes]:
     """Words of a text as UTF-8: runs of digits, letters and non-ASCII characters, A-Z lower-cased."""
     return text.encode("utf-8", "replace").translate(_WORD_TABLE).split() if text else []

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfill.llm.text_features import bounded_sample, is_held_out, word_hashes
+from fieldfill.llm.text_features import bounded_sample, is_held_out, python_rows, word_hashes
 
 
 @dataclass(frozen=True)
@@ -103,17 +103,17 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 4000) -> Factorizati
     last. Labels that are null or other than 0 and 1, and documents without text, are left out.
     """
     chosen = bounded_sample(labels.where("toxic in (0, 1)"), "doc_id", "toxic", fit_rows).dropDuplicates(["doc_id"])
-    hashed = F.arrow_udf(lambda texts: pa.array([terms_of(t).tolist()
-                                                 for t in texts.to_pylist()], pa.list_(pa.int64())), "array<long>")
+    hashed = F.arrow_udf(lambda texts: pa.array([terms_of(t).tobytes() for t in python_rows(texts)], pa.binary()),
+                         "binary")
     rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "toxic", hashed("text").alias("terms")).collect())
     rows.sort(key=lambda r: (r.doc_id, r.terms))
-    return train([(np.array(r.terms, np.uint32), r.toxic) for r in rows])
+    return train([(np.frombuffer(r.terms, np.uint32), r.toxic) for r in rows])
 
 
 def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """``docs`` with a column ``toxicity`` from 0 to 1 for the whole text; null and empty texts have a score too."""
-    scores = F.arrow_udf(lambda texts: pa.array([model.score(t) for t in texts.to_pylist()], pa.float64()), "double")
+    scores = F.arrow_udf(lambda texts: pa.array([model.score(t) for t in python_rows(texts)], pa.float64()), "double")
     return docs.withColumn("toxicity", scores("text"))
 
 
