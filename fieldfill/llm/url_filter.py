@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfill.llm.text_features import bounded_sample
+from fieldfill.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,8 @@ def judge(urls: DataFrame, key: str, rules: Sequence[Rule] = RULES, fit_rows: in
                .select(F.concat("host", "path").alias("address"), "host", "path",
                        (F.col("rule_verdict") == "block").cast("double").alias("blocked")).distinct())
     chosen = bounded_sample(decided, "address", "blocked", fit_rows).select("address")
-    model = fit(decided.join(F.broadcast(chosen), "address", "left_semi"))
+    # Training passes over its rows many times, so the small table is written first.
+    model = fit(materialize(decided.join(F.broadcast(chosen), "address", "left_semi"), "labelled-urls"))
     if model is None:
         scored = parts.withColumn("block_score", F.lit(0.0))
     else:
