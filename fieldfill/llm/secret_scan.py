@@ -29,9 +29,9 @@ _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # How far before a token its sensitive word may stand, and how much text around it counts as context.
 REACH = 48
 CONTEXT = 200
-# Marginal compressed bytes per character from which a token counts as incompressible. Random
-# hexadecimal digits need 0.5 bytes each, random letters and digits 0.75.
-NOVELTY = 0.55
+# Marginal compressed bytes per character from which a token counts as incompressible. Random letters and
+# digits take 0.83 or more behind a short context, names and paths made of words 0.77 at most.
+NOVELTY = 0.8
 # Common code, configuration names and English fragments that prime the compressor.
 DICTIONARY = """
 import from return class function const static public private protected void string integer boolean null true false
@@ -51,7 +51,7 @@ class NoveltyMeter:
 
     def __init__(self, dictionary: str = DICTIONARY):
         primed = zstandard.ZstdCompressionDict(dictionary.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False)
+        self._compressor = zstandard.ZstdCompressor(level=19, dict_data=primed, write_content_size=False)
 
     def novelty(self, token: str, before: str, after: str = "") -> float:
         """Bytes that ``token`` adds to its compressed surroundings, per character of it."""

@@ -102,7 +102,8 @@ def spanning_links(leaf: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple
         first = first[leaf[first] == leaf[first + lag]]
         if not len(first):
             break
-        near = first[np.bitwise_count(prints[first] ^ prints[first + lag]) <= max_bits]
+        apart = (prints[first] ^ prints[first + lag]).view(np.uint64)  # of signed numbers, the absolute value's bits count
+        near = first[np.bitwise_count(apart) <= max_bits]
         near = near[parent[near] != parent[near + lag]]
         for i in near.tolist():
             a, b = root(i), root(i + lag)

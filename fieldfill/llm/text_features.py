@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Code points handled at a time, so that a very long text needs no array of its own length.
@@ -92,14 +92,15 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 def bounded_sample(rows: DataFrame, id_column: str, label: str, limit: int) -> DataFrame:
     """At most ``limit`` (id, label) rows, spread evenly over the labels and chosen by a hash of the id.
 
-    Only ids and labels are read. Each label's rows are cut to the limit
-    before they are shuffled, so a frequent label costs no more than a rare one.
+    Only ids and labels are read. Hashes are spread evenly, so those of a frequent label are first cut at the value
+    below which about twice the limit lie; no task then ranks more than that, however many rows a label has.
     """
-    from pyspark.sql import Window
     order = F.xxhash64(id_column)
+    labelled = rows.select(id_column, label).where(F.col(id_column).isNotNull() & F.col(label).isNotNull())
+    frequencies = labelled.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_rows"))
+    lowest = order / float(1 << 64) + 0.5 <= (2 * limit + 100) / F.col("_rows")
     by_label = Window.partitionBy(label).orderBy(order, id_column)
-    return (rows.select(id_column, label).where(F.col(id_column).isNotNull() & F.col(label).isNotNull())
+    return (labelled.join(frequencies, F.col(label) == F.col("_label")).where(lowest)
             .withColumn("_rank", F.row_number().over(by_label))
-            .where(F.col("_rank") <= limit)
             .orderBy("_rank", order, id_column).limit(limit)
-            .drop("_rank"))
+            .select(id_column, label))
