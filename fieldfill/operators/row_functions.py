@@ -76,7 +76,7 @@ def row_function_diagnostics(df: DataFrame, fn: RowFunction, inputs: Sequence[st
                 try:
                     recs.append((True, cast(fn(row)), None, None))
                 except Exception as exc:
-                    recs.append((False, None, str(exc)[:1000], type(exc).__name__))
+                    recs.append((False, None, str(exc), type(exc).__name__))
                 recs[-1] = recs[-1] + ((time.perf_counter() - start) * 1000.0,)
             diag = pd.DataFrame(recs, columns=["success", "value", "error_message", "error_type",
                                                "execution_time_ms"]).astype({"value": object})

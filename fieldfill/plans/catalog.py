@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fieldfill.functions.text import WHITESPACE_SQL
 from fieldfill.plans.profiling import column_stats
 from fieldfill.sources.models import import_legacy_lookups as _import_lookups
+from fieldfill.sources.models import is_json_object
 from fieldfill.sources.tables import read_table
 from fieldfill.sources.workspace import output_path
 
@@ -31,7 +32,8 @@ def parse_catalog(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     When a document repeats a view key, the last one wins.
     """
-    parsed = docs.select("path", "content", F.from_json("content", f"map<string,{VIEW_TYPE}>").alias("views"))
+    views = F.when(is_json_object(F.col("content")), F.from_json("content", f"map<string,{VIEW_TYPE}>"))
+    parsed = docs.select("path", "content", views.alias("views"))
     quarantine = parsed.where(F.col("views").isNull()).select("path", "content")
     views = parsed.where(F.col("views").isNotNull()).select(
         "path", F.posexplode("views").alias("view_pos", "view_key", "view"))

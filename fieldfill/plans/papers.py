@@ -21,8 +21,6 @@ from fieldfill.sources.tables import read_table
 from fieldfill.sources.workspace import output_path
 
 CUTOFF = _dt.datetime(2023, 1, 1)
-# Largest number of distinct task cutoffs searched as one broadcast array; more are ranked by a sort.
-MAX_BROADCAST_CUTOFFS = 100_000
 
 
 def distinct_papers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,82 +98,42 @@ def own_modes(tasks: DataFrame, hist: DataFrame) -> DataFrame:
                        F.col("support").alias("weight"))
 
 
-def _cutoffs_at_or_before(ts: Column, cuts: Column, n_cuts: int) -> Column:
-    """Number of entries of the ascending array ``cuts`` that are <= ts, by binary search.
+def _number_by_cutoff(points: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """``points`` (with ``_ts``) plus ``_b``, the number of cutoffs at or before ``_ts``.
 
-    ``n_cuts.bit_length()`` halving steps, each a JVM-side expression, so a
-    row costs O(log n) comparisons however many cutoffs there are.
+    Cutoffs are counted per calendar day and summed over the days, a table with a row per
+    day whatever the size of the data; within its day, each point adds the
+    cutoffs that precede it. A cutoff sorts before a point at the same instant.
     """
-    def halve(acc, _):
-        mid = F.shiftright(acc["lo"] + acc["hi"], 1)
-        left = F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
-        right = F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi"))
-        return (F.when(acc["lo"] >= acc["hi"], acc)
-                .when(F.element_at(cuts, mid + 1) > ts, left).otherwise(right))
-
-    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(max(1, n_cuts.bit_length()))), start, halve,
-                       lambda acc: acc["lo"])
-
-
-def _bucket_by_search(points: DataFrame, cutoffs: DataFrame, n_cuts: int) -> DataFrame:
-    """``points`` (with ``_ts``) plus ``_b`` = cutoffs at or before ``_ts``; the sorted cutoffs ride
-    along as one scalar value, whose size the caller has checked."""
-    cuts = cutoffs.agg(F.array_sort(F.collect_list("date")).alias("c")).scalar()
-    with_cuts = points.withColumn("_cuts", cuts)
-    return with_cuts.withColumn("_b", _cutoffs_at_or_before(F.col("_ts"), F.col("_cuts"), n_cuts)).drop("_cuts")
-
-
-def _bucket_by_sort(points: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Same result as :func:`_bucket_by_search` with no bound on the number of cutoffs.
-
-    Points and cutoffs are range-partitioned together on time (a cutoff sorts
-    before a point at the same instant). Each range partition counts its
-    cutoffs up to every row, and the cutoffs of all earlier partitions, one
-    total per partition, are added as an offset. Range partitioning splits
-    crowded stretches of time, so no task holds more than its share.
-    """
-    spark = points.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     marked = (points.withColumn("_mark", F.lit(0))
               .unionByName(cutoffs.select(F.col("date").alias("_ts"), F.lit(1).alias("_mark")),
-                           allowMissingColumns=True))
-    ranged = (marked.repartitionByRange(parts, F.col("_ts"), F.col("_mark").desc())
-              .withColumn("_pid", F.spark_partition_id()))
-    upto = Window.partitionBy("_pid").orderBy(F.col("_ts"), F.col("_mark").desc()).rowsBetween(
+                           allowMissingColumns=True)
+              .withColumn("_day", F.to_date("_ts")))
+    within = Window.partitionBy("_day").orderBy(F.col("_ts"), F.col("_mark").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local", F.sum("_mark").over(upto))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy("_pid").agg(F.sum("_mark").alias("_m"))
-               .select("_pid", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_off")))
-    # One row per range partition: the broadcast is bounded by the partition count.
-    return (local.where(F.col("_mark") == 0).join(F.broadcast(offsets), "_pid")
-            .withColumn("_b", (F.col("_off") + F.col("_local")).cast("int"))
-            .drop("_pid", "_mark", "_local", "_off"))
-
-
-def overall_modes(tasks: DataFrame, hist: DataFrame,
-                  max_broadcast_cutoffs: int = MAX_BROADCAST_CUTOFFS) -> DataFrame:
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (marked.groupBy("_day").agg(F.sum("_mark").alias("_cutoffs"))
+            .select("_day", F.coalesce(F.sum("_cutoffs").over(earlier), F.lit(0)).alias("_earlier")))
+    return (marked.withColumn("_within", F.sum("_mark").over(within)).where(F.col("_mark") == 0)
+            .join(days, "_day").withColumn("_b", (F.col("_earlier") + F.col("_within")).cast("int"))
+            .drop("_day", "_mark", "_within", "_earlier"))
+
+
+def overall_modes(tasks: DataFrame, hist: DataFrame) -> DataFrame:
     """(date, Category): unweighted mode of all history before each distinct task date.
 
     History is counted per (category, submission time) and each count is
     put in the bucket of the first cutoff after it, numbered by how many
     cutoffs lie at or before it. A running sum over the buckets of each
     category then gives its count before every cutoff, so no history row is
-    ever paired with a cutoff. The bucket is found by binary search in the
-    sorted cutoffs when their number is within the checked bound, else by a
-    range-partitioned sort.
+    ever paired with a cutoff.
     """
     cutoffs = tasks.select("date").distinct()
     n_cuts = cutoffs.count()
     counts = (hist.groupBy("Category", F.col("Submission_Date").alias("_ts"))
               .agg(F.count(F.lit(1)).alias("_n")))
-    if n_cuts <= max_broadcast_cutoffs:
-        bucketed = _bucket_by_search(counts, cutoffs, n_cuts)
-        ranked = _bucket_by_search(cutoffs.withColumn("_ts", F.col("date")), cutoffs, n_cuts)
-    else:
-        bucketed = _bucket_by_sort(counts, cutoffs)
-        ranked = _bucket_by_sort(cutoffs.withColumn("_ts", F.col("date")), cutoffs)
+    bucketed = _number_by_cutoff(counts, cutoffs)
+    ranked = _number_by_cutoff(cutoffs.withColumn("_ts", F.col("date")), cutoffs)
     per_bucket = (bucketed.where(F.col("_b") < n_cuts)
                   .groupBy("Category", "_b").agg(F.sum("_n").alias("_n")))
     by_time = Window.partitionBy("Category").orderBy("_b")
@@ -194,7 +152,7 @@ def point_in_time_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks, hist = task_rows(spark, data_dir), history(spark, data_dir)
     own = own_modes(tasks, hist).select("Author_ID", "date", F.col("Category").alias("_own"))
     overall = overall_modes(tasks, hist).select("date", F.col("Category").alias("_all"))
-    out = tasks.join(own, ["Author_ID", "date"], "left").join(F.broadcast(overall), "date", "left")
+    out = tasks.join(own, ["Author_ID", "date"], "left").join(overall, "date", "left")
     return out.select("Author_ID", "date", F.col("Category").alias("actual"),
                       F.coalesce("_own", "_all").alias("prediction"),
                       F.when(F.col("_own").isNotNull(), "own").otherwise("default").alias("source"))
@@ -224,10 +182,9 @@ def cooccurrence_pairs(spark: SparkSession, data_dir: str, cutoff: _dt.datetime
 
 def cold_start(tasks: DataFrame, hist: DataFrame, dated: DataFrame) -> DataFrame:
     """Task rows whose author has no history before the date, with whether a co-author exists then."""
-    has_hist = (tasks.select("Author_ID", "date").distinct()
-                .join(hist.select("Author_ID", "Submission_Date"), "Author_ID")
-                .where(F.col("Submission_Date") < F.col("date")).select("Author_ID", "date").distinct())
-    cold = tasks.select("Author_ID", "date").distinct().join(has_hist, ["Author_ID", "date"], "left_anti")
+    first = hist.groupBy("Author_ID").agg(F.min("Submission_Date").alias("_first"))
+    cold = (tasks.select("Author_ID", "date").distinct().join(first, "Author_ID", "left")
+            .where(F.col("_first").isNull() | (F.col("_first") >= F.col("date"))).select("Author_ID", "date"))
     edges = coauthor_edges(cold, dated)
     with_co = edges.select("Author_ID", "date").distinct().withColumn("has_coauthor", F.lit(True))
     return cold.join(with_co, ["Author_ID", "date"], "left").select(
@@ -288,7 +245,7 @@ def predict_author_category(spark: SparkSession, data_dir: str) -> DataFrame:
     nb = spark.read.parquet(f"{out}/level2_coauthors").select("Author_ID", "date", F.col("Category").alias("_l2"))
     overall = spark.read.parquet(f"{out}/level3_overall").select("date", F.col("Category").alias("_l3"))
     scored = (tasks.join(own, ["Author_ID", "date"], "left").join(nb, ["Author_ID", "date"], "left")
-              .join(F.broadcast(overall), "date", "left"))
+              .join(overall, "date", "left"))
     level = F.when(F.col("_l1").isNotNull(), 1).when(F.col("_l2").isNotNull(), 2).otherwise(3)
     return scored.select("Author_ID", "date", F.col("Category").alias("actual"),
                          F.coalesce("_l1", "_l2", "_l3").alias("prediction"), level.cast("int").alias("hit_level"))

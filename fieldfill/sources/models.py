@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +89,19 @@ _IMPORTED = T.StructType([
 DEFAULT_MEMBERS = ("mode", "global_mode")
 
 
+def is_json_object(content: Column) -> Column:
+    """Whether a text is exactly one JSON object: double quotes only, and nothing after the closing brace.
+
+    The JSON reader stops at the end of the first value. Text after it breaks at least one of two
+    wrappings, as the only element of an array and as the only member of an object.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    element = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<map<string,string>>", strict)
+    member = F.from_json(F.concat(F.lit('{"document":'), content, F.lit("}")), "map<string,map<string,string>>", strict)
+    return F.coalesce((F.size(element) == 1) & F.get(element, F.lit(0)).isNotNull() & (F.size(member) == 1)
+                      & F.try_element_at(member, F.lit("document")).isNotNull(), F.lit(False))
+
+
 def import_legacy_lookups(docs: DataFrame, path_col: str = "path",
                           content_col: str = "content") -> tuple[DataFrame, DataFrame]:
     """Lookup files as model rows, plus a quarantine of documents that are not JSON objects.
@@ -96,21 +109,25 @@ def import_legacy_lookups(docs: DataFrame, path_col: str = "path",
     Each object-valued member of a document is a level named by the member;
     every entry becomes a row whose key is the entry name split on '|'. A text
     ``mode`` or ``global_mode`` member becomes the 'default' row with an empty
-    key. Parsing is a built-in JSON function applied per row; documents are
-    never gathered on the driver.
+    key; where a document has both, ``mode`` counts. Parsing is a built-in JSON function
+    applied per row; documents are never gathered on the driver.
     """
     members = F.from_json(F.col(content_col), "map<string,string>")
     parsed = docs.select(F.col(path_col).alias("path"), F.col(content_col).alias("content"),
                          members.alias("members"))
-    is_object = F.ltrim(F.col("content")).startswith("{") & F.col("members").isNotNull()
-    quarantine = parsed.where(~F.coalesce(is_object, F.lit(False))).select("path", "content")
+    is_object = is_json_object(F.col("content"))
+    quarantine = parsed.where(~is_object).select("path", "content")
     good = parsed.where(is_object).select("path", F.explode("members").alias("member", "text"))
     looks_object = F.ltrim(F.col("text")).startswith("{")
     entries_map = F.from_json(F.col("text"), "map<string,string>")
     levels = (good.where(looks_object & entries_map.isNotNull())
               .select("path", F.col("member").alias("level"), F.explode(entries_map).alias("name", "value"))
               .select("path", "level", F.split(F.col("name"), r"\|", -1).alias("key"), "value"))
-    defaults = (good.where(F.col("member").isin(*DEFAULT_MEMBERS) & ~looks_object & F.col("text").isNotNull())
-                .select("path", F.lit("default").alias("level"),
-                        F.array().cast("array<string>").alias("key"), F.col("text").alias("value")))
+    # A variant keeps the JSON type, which tells text from numbers and arrays.
+    typed = parsed.where(is_object).select("path", F.from_json(
+        "content", ", ".join(f"{m} variant" for m in DEFAULT_MEMBERS)).alias("typed"))
+    texts = [F.when(F.schema_of_variant(F.col(f"typed.{m}")) == "STRING", F.variant_get(F.col(f"typed.{m}"), "$", "string"))
+             for m in DEFAULT_MEMBERS]
+    defaults = (typed.select("path", F.lit("default").alias("level"), F.array().cast("array<string>").alias("key"),
+                             F.coalesce(*texts).alias("value")).where(F.col("value").isNotNull()))
     return levels.unionByName(defaults), quarantine

@@ -59,20 +59,17 @@ def clean_order_items(raw: DataFrame) -> DataFrame:
     """One current, stripped row per document item.
 
     The rows are hash-partitioned once by item key. Within that partitioning,
-    exact repeats are dropped (rows equal in item key and load time are copies
-    of each other) and the latest loaded version of each item is kept, so the
-    whole curation costs a single shuffle that no hot key can unbalance, since
-    item keys are unique up to their versions. Repeats are dropped on those
-    three columns rather than on whole rows so that a job reading a few
-    columns still has every other column pruned from the scan and the
-    shuffle. The result is idempotent and independent of input order.
+    one row of the latest loaded version of each item is kept, which drops exact
+    repeats too (rows equal in item key and load time are copies of each
+    other). The whole curation costs a single shuffle that no hot key can
+    unbalance, since item keys are unique up to their versions. The result is
+    idempotent and independent of input order.
     """
     stripped = strip_codes(raw)
     keys = list(ITEM_KEYS)
     latest = Window.partitionBy(*keys).orderBy(F.col(VERSION_COL).desc())
     return (stripped
             .repartition(*keys)
-            .dropDuplicates(keys + [VERSION_COL])
             .withColumn("_version_rank", F.row_number().over(latest))
             .where(F.col("_version_rank") == 1)
             .drop("_version_rank"))

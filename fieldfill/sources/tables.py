@@ -64,7 +64,7 @@ def run_sql(spark: SparkSession, query: str) -> DataFrame:
     try:
         return spark.sql(query)
     except PySparkException as exc:
-        return spark.createDataFrame([(str(exc).splitlines()[0], query)], _ERROR_SCHEMA)
+        return spark.createDataFrame([(str(exc), query)], _ERROR_SCHEMA)
 
 
 _PROBE_SCHEMA = T.StructType([
@@ -90,7 +90,7 @@ def run_probes(spark: SparkSession, queries: Iterable[str], max_rows: int = 1000
             n = spark.sql(q).limit(max_rows).count()
             log.append((i, q, True, int(n), None))
         except PySparkException as exc:
-            log.append((i, q, False, None, str(exc).splitlines()[0][:500]))
+            log.append((i, q, False, None, str(exc)))
         elapsed = (time.perf_counter() - start) * 1000.0
         log[-1] = log[-1] + (elapsed,)
     return spark.createDataFrame(log, _PROBE_SCHEMA)

@@ -1,11 +1,11 @@
-"""Overall mode before each cutoff: searched and sorted bucketing against a brute force."""
+"""Overall mode before each cutoff: against a brute force."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
 
-import pytest
+import numpy as np
 
 from fieldfill.plans.papers import overall_modes
 
@@ -23,8 +23,7 @@ def _day(n):
     return dt.datetime(2020, 1, 1) + dt.timedelta(days=n)
 
 
-@pytest.mark.parametrize("bound", [100, 0])
-def test_overall_mode_per_cutoff(spark, bound):
+def test_overall_mode_per_cutoff(spark):
     # Odd rows: history exactly at a cutoff (not before it), a cutoff before
     # all history, repeated cutoffs, ties broken to the smaller category, and
     # a category that appears only late.
@@ -33,16 +32,16 @@ def test_overall_mode_per_cutoff(spark, bound):
     cutoffs = [_day(0), _day(1), _day(2), _day(5), _day(5), _day(6), _day(9), _day(10), _day(30)]
     tasks = spark.createDataFrame([(i, d) for i, d in enumerate(cutoffs)], "Author_ID long, date timestamp_ntz")
     h = spark.createDataFrame(hist, "Category int, Submission_Date timestamp_ntz")
-    got = {r["date"]: r["Category"] for r in overall_modes(tasks, h, max_broadcast_cutoffs=bound).collect()}
+    got = {r["date"]: r["Category"] for r in overall_modes(tasks, h).collect()}
     assert got == _brute(cutoffs, hist)
 
 
-def test_search_and_sort_agree_on_tables(spark, sf001):
+def test_overall_modes_on_tables_match_running_counts(spark, sf001):
     from fieldfill.plans.papers import history, task_rows
     tasks, hist = task_rows(spark, sf001), history(spark, sf001)
-    a = sorted(overall_modes(tasks, hist).collect())
-    b = sorted(overall_modes(tasks, hist, max_broadcast_cutoffs=0).collect())
-    assert a == b and len(a) > 0
+    got = {r["date"]: r["Category"] for r in overall_modes(tasks, hist).collect()}
+    rows = [(r["Category"], r["Submission_Date"]) for r in hist.collect()]
+    assert got and got == _brute([r["date"] for r in tasks.select("date").distinct().collect()], rows)
 
 
 def _brute_votes(tasks, hist, dated):
@@ -123,3 +122,23 @@ def test_own_weighted_modes_match_brute_force(spark):
     h = spark.createDataFrame(hist, "Author_ID long, Category int, Submission_Date timestamp_ntz")
     got = {(r["Author_ID"], r["date"]): (r["Category"], r["weight"]) for r in own_modes(t, h).collect()}
     assert got == _brute_own(tasks, hist)
+
+
+def test_overall_modes_with_many_cutoffs_match_running_counts(spark):
+    from pyspark.sql import functions as F
+    n, cuts = 400_000, 5_000
+    second = lambda c: F.timestamp_seconds(c).cast("timestamp_ntz")
+    # A multiplicative sequence spreads 400,000 submissions over 20 years without order.
+    hist = spark.range(n).select(
+        (F.col("id") * F.col("id") % 7).cast("int").alias("Category"),
+        second(F.lit(1_000_000_000) + F.col("id") * 7919 % 630_720_000).alias("Submission_Date"))
+    tasks = spark.range(cuts).select(second(F.lit(1_000_000_000) + F.col("id") * 104_729 % 630_720_000).alias("date"))
+    got = {r.date: r.Category for r in overall_modes(tasks, hist.repartition(8)).collect()}
+    ids = np.arange(n, dtype=np.int64)
+    category, when = ids * ids % 7, 1_000_000_000 + ids * 7919 % 630_720_000
+    sorted_times = [np.sort(when[category == c]) for c in range(7)]
+    dates = np.unique(1_000_000_000 + np.arange(cuts, dtype=np.int64) * 104_729 % 630_720_000)
+    counts = np.stack([np.searchsorted(t, dates) for t in sorted_times])
+    want = {dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(d)): int(c)
+            for d, c, most in zip(dates, counts.argmax(axis=0), counts.max(axis=0)) if most}
+    assert got == want

@@ -46,13 +46,20 @@ def test_legacy_lookup_import_and_quarantine(spark):
         ("b.json", '{"L0_direct": {"7": 3}, "global_mode": 2}'),
         ("c.json", '{"LOOKUP1": {"S1|P1": "X"'),
         ("d.json", '[1, 2]'),
+        ("e.json", '{"mode": ["q"], "global_mode": "G"}'),
+        ("f.json", '{"mode": "M", "global_mode": "G"}'),
+        ("g.json", '{"mode": "M"} trailing'),
+        ("h.json", '{"mode": "M"}}'),
+        ("i.json", '{"mode": "M"}]'),
+        ("j.json", "{'mode': 'M'}"),
+        ("k.json", '{"mode": "M"}, {"mode": "M"}'),
     ], "path string, content string")
     rows, quarantine = import_legacy_lookups(docs)
     got = {(r.path, r.level, tuple(r.key), r.value) for r in rows.collect()}
     assert got == {("a.json", "LOOKUP1", ("S1", "P1"), "X"), ("a.json", "LOOKUP1", ("", "P2"), ""),
                    ("a.json", "default", (), "X"), ("b.json", "L0_direct", ("7",), "3"),
-                   ("b.json", "default", (), "2")}
-    assert sorted(r.path for r in quarantine.collect()) == ["c.json", "d.json"]
+                   ("e.json", "default", (), "G"), ("f.json", "default", (), "M")}
+    assert sorted(r.path[0] for r in quarantine.collect()) == ["c", "d", "g", "h", "i", "j", "k"]
 
 
 def test_catalog_flattening(spark):
@@ -72,6 +79,26 @@ def test_catalog_flattening(spark):
     assert [r.path for r in quarantine.collect()] == ["bad.json"]
 
 
+def test_catalog_sets_aside_text_after_the_document(spark):
+    docs = spark.createDataFrame([("a.json", '{"V": {"fields": [{"fieldName": "F"}]}} more'),
+                                  ("b.json", "{'V': {'fields': []}}"), ("c.json", '{"V": {"fields": []}}')],
+                                 "path string, content string")
+    fields, quarantine = field_catalog_table(docs)
+    assert fields.count() == 0
+    assert sorted(r.path for r in quarantine.collect()) == ["a.json", "b.json"]
+
+
+def test_a_stored_bundle_is_reused_only_for_the_specs_it_holds(spark, sf0001):
+    train, test = sales.sales_splits(spark, sf0001)
+    path = output_path(spark, "reused_bundle")
+    FieldAutocomplete([S.payment_terms], model_path=path).fit(train)
+    # Fitting on no rows at all shows whether the stored model answers.
+    reused = FieldAutocomplete([S.payment_terms], model_path=path).fit(train.limit(0)).transform(test)
+    assert reused.where("prediction is not null").count() > 0
+    wider = FieldAutocomplete([S.payment_terms, S.plant], model_path=path).fit(train).transform(test)
+    assert wider.where("target = 'PLANT' and prediction is not null").count() > 0
+
+
 def test_catalog_summary_keeps_views_without_fields(spark, sf0001):
     out = {(r.path, r.view_key): r for r in catalog_summary(spark, sf0001).collect()}
     assert out and all(r.n_fields >= 0 for r in out.values())
