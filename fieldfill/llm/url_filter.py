@@ -56,7 +56,7 @@ def with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return urls.select("*", chosen("name").alias("rule"), chosen("verdict").alias("rule_verdict"))
 
 
-def fit(labelled: DataFrame, features: int = 1 << 16) -> PipelineModel | None:
+def fit(labelled: DataFrame, features: int = 1 << 13) -> PipelineModel | None:
     """Learn ``blocked`` (0 or 1) from ``host`` and ``path``; None if the table has no rows or one class only."""
     if labelled.select("blocked").distinct().count() < 2:
         return None
@@ -86,7 +86,7 @@ def judge(urls: DataFrame, key: str, rules: Sequence[Rule] = RULES, fit_rows: in
                        (F.col("rule_verdict") == "block").cast("double").alias("blocked")).distinct())
     chosen = bounded_sample(decided, "address", "blocked", fit_rows).select("address")
     # Training passes over its rows many times, so the small table is written first.
-    model = fit(materialize(decided.join(F.broadcast(chosen), "address", "left_semi"), "labelled-urls"))
+    model = fit(materialize(decided.join(F.broadcast(chosen), "address", "left_semi").coalesce(1), "labelled-urls"))
     if model is None:
         scored = parts.withColumn("block_score", F.lit(0.0))
     else:
