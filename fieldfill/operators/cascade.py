@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from fieldfill.functions.text import normalize_key_sql, sql_ref
 from fieldfill.operators.modes import modes_from_counts, pair_counts
+from fieldfill.sources.workspace import materialize as materialize_table
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()),
@@ -246,8 +247,7 @@ class FittedCascades:
     def of(cls, model: DataFrame, broadcast_entries: int = DEFAULT_BROADCAST_ENTRIES,
            materialize: bool = True) -> "FittedCascades":
         if materialize:
-            from fieldfill.sources.workspace import materialize as _mat
-            model = _mat(model)
+            model = materialize_table(model)
         sizes = {(r["target"], int(r["level"])): int(r["n"]) for r in
                  model.groupBy("target", "level").agg(F.count(F.lit(1)).alias("n")).collect()}
         small, used = set(), 0
@@ -286,7 +286,8 @@ class FittedCascades:
         j-th member (NULL where that lookup lacks the key). Keys are unique
         within a lookup, so each group holds at most one row per member and
         the aggregate never gathers more than that; a single lookup needs no
-        aggregate at all.
+        aggregate at all. The pivoted table is stored: adaptive execution splits a
+        hot key only when both sides of a join come straight from a shuffle.
         """
         def of(t: str, lv: int) -> Column:
             return (F.col("target") == t) & (F.col("level") == lv)
@@ -298,7 +299,7 @@ class FittedCascades:
         for m in members:
             cond = cond | of(*m)
         cols = [F.max(F.when(of(*m), _entry_struct())).alias(f"{tag}_m{j}") for j, m in enumerate(members)]
-        return self.model.where(cond).groupBy(F.col("key").alias(f"{tag}_mk")).agg(*cols)
+        return materialize_table(self.model.where(cond).groupBy(F.col("key").alias(f"{tag}_mk")).agg(*cols), "shared_lookup")
 
 
 def _entry_struct() -> Column:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldfill.operators.modes import winner
+
 
 def is_right(prediction: str | Column = "prediction", actual: str | Column = "actual") -> Column:
     p = F.col(prediction) if isinstance(prediction, str) else prediction
@@ -45,18 +47,12 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ("target",),
 def level_hit_shares(scored: DataFrame, by: Sequence[str] = ("target",)) -> DataFrame:
     """Rows, share and right rows answered by each level (and the default) per group.
 
-    The share's denominator comes from a second aggregate joined on the
-    group, so no window spans a whole group.
+    The rows are counted once; the shares come from those counts, one row per group and level.
     """
     per_level = scored.groupBy(*by, "hit_level").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(is_right()).alias("correct"))
-    if by:
-        totals = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("_all"))
-        joined, all_rows = per_level.join(totals, list(by)), F.col("_all")
-    else:
-        joined, all_rows = per_level, scored.agg(F.count(F.lit(1))).scalar()
-    return joined.select(*by, F.col("hit_level").cast("int"), "rows",
-                         ratio(F.col("rows"), all_rows).alias("share"), "correct")
+    return per_level.select(*by, F.col("hit_level").cast("int"), "rows",
+                            ratio(F.col("rows"), F.sum("rows").over(Window.partitionBy(*by))).alias("share"), "correct")
 
 
 def compare_predictions(scored: DataFrame, first: str, second: str, actual: str = "actual") -> DataFrame:
@@ -74,12 +70,15 @@ def compare_predictions(scored: DataFrame, first: str, second: str, actual: str
 
 
 def confusion_pairs(scored: DataFrame, prediction: str = "prediction", actual: str = "actual") -> DataFrame:
-    """Errors per unordered pair of values and each pair's share of all errors."""
+    """Errors per unordered pair of values and each pair's share of all errors.
+
+    The total is summed over the pairs, whose number depends on the codes and not on the rows.
+    """
     p, a = F.col(prediction), F.col(actual)
     errors = scored.where(p.isNotNull() & a.isNotNull() & (p != a))
     pairs = errors.groupBy(F.least(p, a).alias("value_a"), F.greatest(p, a).alias("value_b")) \
         .agg(F.count(F.lit(1)).alias("errors"))
-    total = errors.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("errors").over(Window.partitionBy())
     return pairs.select("value_a", "value_b", "errors", ratio(F.col("errors"), total).alias("share"))
 
 
@@ -89,34 +88,41 @@ def reciprocal_rank(candidates: Column, actual: Column) -> Column:
     return F.when(actual.isNotNull() & (pos > 0), F.lit(1.0) / pos).otherwise(F.lit(0.0))
 
 
-def remap_diagnostic(scored: DataFrame) -> DataFrame:
+def outcome_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Scored rows counted per (by..., prediction, actual) in ``_n``.
+
+    Reports that join the rows with facts about a customer join these counts instead, so a customer
+    with very many rows weighs no more than one with few.
+    """
+    return scored.groupBy(*by, "prediction", "actual").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def remap_diagnostic(counts: DataFrame) -> DataFrame:
     """Accuracy before and after mapping each predicted value to its most frequent actual value.
 
-    The mapping is learnt from the same rows' labels, so this is a diagnostic
-    of systematic code swaps, never a predictor.
+    ``counts`` are :func:`outcome_counts`. The mapping is learnt from the same rows' labels, so this is a
+    diagnostic of systematic code swaps, never a predictor.
     """
-    from fieldfill.operators.modes import mode_table
-    rows = scored.where(F.col("prediction").isNotNull() & F.col("actual").isNotNull())
-    mapping = mode_table(rows, ["prediction"], "actual").select(
-        "prediction", F.col("value").alias("mapped"))
-    joined = rows.join(mapping, "prediction", "left")
-    n = F.count(F.lit(1))
-    stats = joined.agg(
-        n.alias("rows"),
-        ratio(F.count_if(is_right("prediction", "actual")), n).alias("accuracy_before"),
-        ratio(F.count_if(is_right("mapped", "actual")), n).alias("accuracy_after"),
-        F.count_if(F.col("mapped") != F.col("prediction")).alias("rows_changed"))
-    codes = mapping.agg(F.count_if(F.col("mapped") != F.col("prediction"))).scalar()
-    return stats.select("rows", "accuracy_before", "accuracy_after", codes.alias("codes_changed"), "rows_changed")
-
-
-def segment_accuracy(scored: DataFrame, segment: str = "segment") -> DataFrame:
-    """Rows, share of all rows and accuracy per segment."""
-    per = scored.groupBy(segment).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(is_right()).alias("_right"))
-    total = scored.agg(F.count(F.lit(1))).scalar()
+    per_pair = (counts.where(F.col("prediction").isNotNull() & F.col("actual").isNotNull())
+                .groupBy("prediction", "actual").agg(F.sum("_n").alias("_n")))
+    # A remapped code is right on exactly the rows of its most frequent actual value.
+    codes = per_pair.groupBy("prediction").agg(
+        F.min(winner(F.col("actual"), F.col("_n"))).alias("_w"), F.sum("_n").alias("_rows"),
+        F.sum(F.when(is_right(), F.col("_n")).otherwise(0)).alias("_right"))
+    changed = F.col("_w.v") != F.col("prediction")
+    n = F.coalesce(F.sum("_rows"), F.lit(0))
+    return codes.agg(
+        n.alias("rows"), ratio(F.sum("_right"), n).alias("accuracy_before"),
+        ratio(F.sum(-F.col("_w.neg")), n).alias("accuracy_after"), F.count_if(changed).alias("codes_changed"),
+        F.coalesce(F.sum(F.when(changed, F.col("_rows"))), F.lit(0)).alias("rows_changed"))
+
+
+def segment_accuracy(counts: DataFrame, segment: str = "segment") -> DataFrame:
+    """Rows, share of all rows and accuracy per segment, from :func:`outcome_counts` with a segment column."""
+    per = counts.groupBy(segment).agg(
+        F.sum("_n").alias("rows"), F.sum(F.when(is_right(), F.col("_n")).otherwise(0)).alias("_right"))
     return per.select(
-        F.col(segment), "rows", ratio(F.col("rows"), total).alias("share"),
+        F.col(segment), "rows", ratio(F.col("rows"), F.sum("rows").over(Window.partitionBy())).alias("share"),
         ratio(F.col("_right"), F.col("rows")).alias("accuracy"))
 
 

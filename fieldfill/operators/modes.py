@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _winner(value: Column, count: Column) -> Column:
+def winner(value: Column, count: Column) -> Column:
     """Struct whose minimum is the mode: largest count, then smallest value, NULL last."""
     return F.struct((-count).alias("neg"), value.isNull().alias("is_null"), value.alias("v"))
 
@@ -33,7 +33,7 @@ def modes_from_counts(counts: DataFrame, groups: Sequence[str], value: str,
                       count: str = "_n") -> DataFrame:
     """Per group: the winning value, its count (support) and the group's total."""
     best = counts.groupBy(*groups).agg(
-        F.min(_winner(F.col(value), F.col(count))).alias("_w"),
+        F.min(winner(F.col(value), F.col(count))).alias("_w"),
         F.sum(count).cast("long").alias("total"))
     return (best.where(F.col("_w").isNotNull())
             .select(*groups, F.col("_w.v").alias("value"),

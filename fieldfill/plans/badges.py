@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldfill.operators.modes import mode_table
 from fieldfill.sources.tables import read_table
+from fieldfill.sources.workspace import materialize
 
 
 def distinct_badges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def entity_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     rows = split_tasks(spark, data_dir, split)
     users = distinct_badges(spark, data_dir)
-    lookup = user_modes(spark, data_dir).select("UserId", F.col("Class").alias("_user_class"))
+    # Stored, so that adaptive execution can split a user with very many badges.
+    lookup = materialize(user_modes(spark, data_dir).select("UserId", F.col("Class").alias("_user_class")), "user_classes")
     default = default_class(spark, data_dir)
     scored = rows.join(users, "Id", "left").join(lookup, "UserId", "left")
     return scored.select("Id", "Class", "UserId", F.coalesce(F.col("_user_class"), default).alias("prediction"),

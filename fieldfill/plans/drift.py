@@ -20,6 +20,7 @@ from fieldfill.operators.modes import modes_from_counts, pair_counts
 from fieldfill.plans import sales_specs as S
 from fieldfill.plans.profiling import unpivot
 from fieldfill.plans.sales import sales_splits
+from fieldfill.sources.workspace import materialize
 
 # Fields whose change is checked alongside a drifted sales group.
 CO_CHANGE_EXTRA = (S.ORG, S.DT, S.CHANNEL, S.DIVISION)
@@ -63,7 +64,7 @@ def drift_rate_of(flags: DataFrame) -> DataFrame:
 
 
 def _flags(spark: SparkSession, data_dir: str, fields: Sequence[str] = S.TARGETS) -> DataFrame:
-    train, test = sales_splits(spark, data_dir)
+    train, test = sales_splits(spark, data_dir, materialized=True)
     return drift_flags(train, test, fields)
 
 
@@ -79,7 +80,7 @@ def co_drift_matrix(spark: SparkSession, data_dir: str, fields: Sequence[str] =
     most one pair per two fields, so the join output is bounded by the
     number of fields squared per customer.
     """
-    drifted = _flags(spark, data_dir, fields).where("drifted").select("field", S.SOLD)
+    drifted = materialize(_flags(spark, data_dir, fields).where("drifted").select("field", S.SOLD), "drifted")
     a = drifted.select(F.col("field").alias("field_a"), S.SOLD)
     b = drifted.select(F.col("field").alias("field_b"), S.SOLD)
     both = a.join(b, S.SOLD).groupBy("field_a", "field_b").agg(F.count(F.lit(1)).alias("_both"))
@@ -107,7 +108,7 @@ def drift_accuracy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_co_change(spark: SparkSession, data_dir: str, anchor: str = S.SALES_GROUP) -> DataFrame:
     """Among customers that drifted on the anchor field, how many changed or kept each other field."""
     others = [t for t in S.TARGETS if t != anchor] + list(CO_CHANGE_EXTRA)
-    flags = _flags(spark, data_dir, [anchor, *others])
+    flags = materialize(_flags(spark, data_dir, [anchor, *others]), "drift_flags")
     drifted = flags.where((F.col("field") == anchor) & F.col("drifted")).select(S.SOLD)
     n = drifted.agg(F.count(F.lit(1))).scalar()
     rest = flags.where(F.col("field") != anchor).join(drifted, S.SOLD, "left_semi")
@@ -124,7 +125,7 @@ def drift_co_change(spark: SparkSession, data_dir: str, anchor: str = S.SALES_GR
 
 def mode_transitions(spark: SparkSession, data_dir: str, k: int = 20, field: str = S.SALES_GROUP) -> DataFrame:
     """The most common old-to-new mode changes among drifted customers, by customers and later rows."""
-    train, test = sales_splits(spark, data_dir)
+    train, test = sales_splits(spark, data_dir, materialized=True)
     flags = drift_flags(train, test, [field]).where("drifted")
     later = test.groupBy(S.SOLD).agg(F.count(F.lit(1)).alias("_later"))
     return (flags.join(later, S.SOLD, "left").groupBy("old_mode", "new_mode").agg(
@@ -134,7 +135,7 @@ def mode_transitions(spark: SparkSession, data_dir: str, k: int = 20, field: str
 
 def key_stability(spark: SparkSession, data_dir: str, spec=S.sales_group, purity: float = 0.8) -> DataFrame:
     """Per key family: later rows on seen keys, the share whose answer changed, and pure-key change rate."""
-    train, test = sales_splits(spark, data_dir)
+    train, test = sales_splits(spark, data_dir, materialized=True)
     rows = period_rows(train, test)
     recs = [F.struct(F.lit(i).alias("level"), key_array(lv.keys).alias("key")) for i, lv in enumerate(spec.levels, 1)]
     long = rows.select("period", F.col(spec.target).alias("v"), F.explode(F.array(*recs)).alias("_r")) \
@@ -166,7 +167,7 @@ def key_stability(spark: SparkSession, data_dir: str, spec=S.sales_group, purity
 
 def entity_overlap(spark: SparkSession, data_dir: str, entity: str = S.SOLD) -> DataFrame:
     """How many later customers and later rows were already seen in the history."""
-    train, test = sales_splits(spark, data_dir)
+    train, test = sales_splits(spark, data_dir, materialized=True)
     seen = train.select(entity).distinct().withColumn("_seen", F.lit(True))
     per = test.groupBy(entity).agg(F.count(F.lit(1)).alias("_rows")).join(seen, entity, "left")
     s = F.coalesce(F.col("_seen"), F.lit(False))
@@ -193,7 +194,7 @@ def value_shares(train: DataFrame, test: DataFrame, fields: Sequence[str]) -> Da
 
 def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """L1 distance (and half of it) between the periods' value shares of each field."""
-    train, test = sales_splits(spark, data_dir)
+    train, test = sales_splits(spark, data_dir, materialized=True)
     shares = value_shares(train, test, S.TARGETS)
     return shares.groupBy("field").agg(F.sum(F.abs(F.col("s_train") - F.col("s_test"))).alias("l1")) \
         .withColumn("half_l1", F.col("l1") / 2)
@@ -201,7 +202,7 @@ def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes found only in the later period ('new') or only in the history ('retired')."""
-    train, test = sales_splits(spark, data_dir)
+    train, test = sales_splits(spark, data_dir, materialized=True)
     shares = value_shares(train, test, S.TARGETS)
     new = shares.where((F.col("n_train") == 0) & (F.col("n_test") > 0)).select(
         "field", F.col("v").alias("value"), F.lit("new").alias("status"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fieldfill.functions.text import recency_weight
 from fieldfill.operators.modes import mode_table, modes_from_counts
 from fieldfill.sources.tables import read_table
-from fieldfill.sources.workspace import output_path
+from fieldfill.sources.workspace import materialize, output_path
 
 CUTOFF = _dt.datetime(2023, 1, 1)
 
@@ -168,10 +168,11 @@ def cooccurrence_pairs(spark: SparkSession, data_dir: str, cutoff: _dt.datetime
     """Distinct ordered pairs of different co-authors of papers before the cutoff, with shared papers.
 
     The output is every pair of authors of each paper by definition; the
-    paper is the join key, and adaptive execution splits papers with very
-    many authors.
+    paper is the join key. The authorships are stored first, so that adaptive
+    execution can split papers with very many authors.
     """
-    a = dated_papers(spark, data_dir).where(F.col("Submission_Date") < F.lit(cutoff)).select("Paper_ID", "Author_ID")
+    a = materialize(dated_papers(spark, data_dir).where(F.col("Submission_Date") < F.lit(cutoff))
+                    .select("Paper_ID", "Author_ID"), "authorships")
     pairs = (a.select("Paper_ID", F.col("Author_ID").alias("src"))
              .join(a.select("Paper_ID", F.col("Author_ID").alias("dst")), "Paper_ID")
              .where(F.col("src") != F.col("dst")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldfill.operators.evaluation import ratio
-from fieldfill.operators.modes import _winner, mode_table, pair_counts
+from fieldfill.operators.modes import mode_table, pair_counts, winner
 from fieldfill.plans import sales_specs as S
 from fieldfill.plans.sales import curated_items, sales_splits
 from fieldfill.sources.order_items import read_order_items
@@ -43,7 +43,7 @@ def unpivot(df: DataFrame, columns: Sequence[str], name: str = "column_name",
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows, distinct non-NULL values, NULL rows, most frequent non-NULL value."""
     counts = pair_counts(unpivot(df, columns), ["column_name"], "v")
-    best = F.min(F.when(F.col("v").isNotNull(), _winner(F.col("v"), F.col("_n"))))
+    best = F.min(F.when(F.col("v").isNotNull(), winner(F.col("v"), F.col("_n"))))
     return counts.groupBy("column_name").agg(
         F.sum("_n").cast("long").alias("total"),
         F.count("v").alias("unique_values"),
@@ -109,7 +109,7 @@ def top_counts(df: DataFrame, column: str, k: int) -> DataFrame:
 
 def value_distribution(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The most frequent sales groups of the history with counts and shares."""
-    train, _ = sales_splits(spark, data_dir)
+    train, _ = sales_splits(spark, data_dir, materialized=True)
     return top_counts(train, S.SALES_GROUP, k)
 
 
@@ -175,7 +175,7 @@ def target_summary(df: DataFrame, target: str, segment: str, n_segments: int = 3
 
 def target_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review summary of the sales group, segmented by sales organisation."""
-    train, _ = sales_splits(spark, data_dir)
+    train, _ = sales_splits(spark, data_dir, materialized=True)
     return target_summary(train, S.SALES_GROUP, S.ORG)
 
 

@@ -11,6 +11,7 @@ from fieldfill.operators.cascade import FittedCascades, fit_cascade, fit_counts
 from fieldfill.operators.modes import mode_table, top_values
 from fieldfill.operators.rules import amount_bands, decision_rules as _rules, value_map
 from fieldfill.plans import sales_specs as S
+from fieldfill.plans.drift import period_modes
 from fieldfill.plans.sales import curated_items, sales_splits, score
 from fieldfill.sources.order_items import ITEM_KEYS
 
@@ -67,19 +68,13 @@ def compare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales-group accuracy for new customers and for seen customers whose habit held or changed."""
-    train, test = sales_splits(spark, data_dir)
-    scored = score(train, test, S.sales_group, keep=ITEM_KEYS + (S.SOLD,))
-    before = mode_table(train, [S.SOLD], S.SALES_GROUP, ignore_null=True).select(
-        S.SOLD, F.col("value").alias("_before"))
-    after = mode_table(test, [S.SOLD], S.SALES_GROUP, ignore_null=True).select(
-        S.SOLD, F.col("value").alias("_after"))
-    seen = train.select(S.SOLD).distinct().withColumn("_seen", F.lit(True))
-    flagged = (scored.join(seen, S.SOLD, "left").join(before, S.SOLD, "left")
-               .join(after, S.SOLD, "left"))
-    segment = (F.when(F.col("_seen").isNull(), "new")
-               .when(F.coalesce(F.col("_before") != F.col("_after"), F.lit(False)), "seen_changed")
+    train, test = sales_splits(spark, data_dir, materialized=True)
+    counts = E.outcome_counts(score(train, test, S.sales_group, keep=(S.SOLD,)), by=(S.SOLD,))
+    habits = period_modes(train, test, [S.SALES_GROUP])
+    segment = (F.when(~F.col("in_train"), "new")
+               .when(F.coalesce(F.col("old_mode") != F.col("new_mode"), F.lit(False)), "seen_changed")
                .otherwise("seen_stable"))
-    return E.segment_accuracy(flagged.withColumn("segment", segment))
+    return E.segment_accuracy(counts.join(habits, S.SOLD).withColumn("segment", segment))
 
 
 def confusion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +120,9 @@ def mean_reciprocal_rank(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 def remap_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much sales-group accuracy on seen customers would rise if predicted codes were remapped."""
-    train, test = sales_splits(spark, data_dir)
-    scored = score(train, test, S.sales_group, keep=(S.SOLD,))
-    seen = train.select(S.SOLD).distinct()
-    return E.remap_diagnostic(scored.join(seen, S.SOLD, "left_semi"))
+    train, test = sales_splits(spark, data_dir, materialized=True)
+    counts = E.outcome_counts(score(train, test, S.sales_group, keep=(S.SOLD,)), by=(S.SOLD,))
+    return E.remap_diagnostic(counts.join(train.select(S.SOLD).distinct(), S.SOLD, "left_semi"))
 
 
 def error_samples(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
