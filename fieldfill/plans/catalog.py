@@ -16,7 +16,7 @@ from fieldfill.plans.profiling import column_stats
 from fieldfill.sources.models import import_legacy_lookups as _import_lookups
 from fieldfill.sources.models import is_json_object
 from fieldfill.sources.tables import read_table
-from fieldfill.sources.workspace import output_path
+from fieldfill.sources.workspace import materialize, output_path
 
 FIELD_TYPE = ("struct<uri:string,fieldName:string,fieldDescription:string,fieldType:string,"
               "fieldDetails:string,dataElementDescription:string,target_column:string,"
@@ -128,6 +128,31 @@ def annotate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("m.rules").alias("rules"), "unique_values", "null_count")
 
 
+def describe_from_view(columns: list[str], fields: DataFrame) -> DataFrame:
+    """Describe columns from the one catalog view that has most of them, ignoring case.
+
+    Ties go to the smallest path, then to the earlier view of its document. A column that the view
+    lacks stays undescribed, even if another view has it.
+    """
+    names = fields.sparkSession.createDataFrame([(c, c.upper()) for c in columns], "column_name string, field_name string")
+    covered = materialize(fields.withColumn("rules", rule_text())
+                          .join(F.broadcast(names.select("field_name").distinct()), "field_name"), "covered_fields")
+    best = (covered.groupBy("path", "view_pos", "view_key").agg((-F.count(F.lit(1))).alias("_fewest"))
+            .agg(F.min(F.struct("_fewest", "path", "view_pos", "view_key"))).scalar())
+    described = covered.select("field_name", F.struct("path", "view_pos").alias("_at"), F.lit(True).alias("_found"),
+                               "field_description", "field_type", "is_target", "refers_to", "rules")
+    placed = names.withColumn("_view", best).withColumn("_at", F.struct("_view.path", "_view.view_pos"))
+    return placed.join(described, ["field_name", "_at"], "left").select(
+        "column_name", "_view.path", "_view.view_key", F.coalesce("_found", F.lit(False)).alias("found"),
+        "field_description", "field_type", "is_target", "refers_to", "rules")
+
+
+def annotate_from_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order items' columns described from the catalog view that covers most of them."""
+    fields, _ = field_catalog_table(read_table(spark, data_dir, "catalog_docs"))
+    return describe_from_view(read_table(spark, data_dir, "order_items").columns, fields)
+
+
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view, including views without fields: description, field count and sorted target fields."""
     views, _ = parse_catalog(read_table(spark, data_dir, "catalog_docs"))

@@ -250,3 +250,29 @@ def predict_author_category(spark: SparkSession, data_dir: str) -> DataFrame:
     level = F.when(F.col("_l1").isNotNull(), 1).when(F.col("_l2").isNotNull(), 2).otherwise(3)
     return scored.select("Author_ID", "date", F.col("Category").alias("actual"),
                          F.coalesce("_l1", "_l2", "_l3").alias("prediction"), level.cast("int").alias("hit_level"))
+
+
+def fill_categories(papers: DataFrame, authors: DataFrame, hist: DataFrame) -> DataFrame:
+    """Category of each of ``papers`` (Paper_ID, date) from what its authors wrote before.
+
+    Every author with history before the paper's date votes once, with the recency-weighted mode of that
+    history. A paper without votes takes the overall mode before its date, or NULL if there is no history yet.
+    """
+    asked = materialize(papers.join(authors, "Paper_ID").select("Paper_ID", "Author_ID", "date"), "asked_authors")
+    own = own_modes(asked, hist).select("Author_ID", "date", "Category")
+    votes = asked.join(own, ["Author_ID", "date"]).groupBy("Paper_ID", "Category").agg(F.count(F.lit(1)).alias("_n"))
+    voted = materialize(modes_from_counts(votes, ["Paper_ID"], "Category"), "paper_votes")
+    silent = papers.join(voted, "Paper_ID", "left_anti")
+    default = silent.join(overall_modes(silent, hist), "date", "left").select(
+        "Paper_ID", F.col("Category").cast("int").alias("Category"), F.lit(0).cast("long").alias("votes"),
+        F.lit(0).cast("long").alias("voters"), F.lit("default").alias("source"))
+    return voted.select("Paper_ID", F.col("value").cast("int").alias("Category"), F.col("support").alias("votes"),
+                        F.col("total").alias("voters"), F.lit("authors").alias("source")).unionByName(default)
+
+
+def fill_paper_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers without a known category, each given the one that its authors' earlier papers suggest."""
+    known = read_table(spark, data_dir, "categories").select(F.col("Category_ID").alias("Primary_Category_ID"))
+    papers = (distinct_papers(spark, data_dir).join(known, "Primary_Category_ID", "left_anti")
+              .select("Paper_ID", F.col("Submission_Date").alias("date")))
+    return fill_categories(papers, authorships(spark, data_dir), history(spark, data_dir))

@@ -16,14 +16,15 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import combinations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldfill.operators.cascade import (
-    CascadeSpec, FittedCascades, Level, fit_cascade, hit_columns, probe, resolve)
-from fieldfill.operators.evaluation import is_right, ratio
+    CascadeSpec, FittedCascades, Level, fit_cascade, fit_cascades, hit_columns, predict, predict_many, probe, resolve)
+from fieldfill.operators.evaluation import is_right, outcome_counts, ratio
 from fieldfill.plans import sales_specs as S
-from fieldfill.plans.sales import sales_splits
+from fieldfill.plans.sales import sales_splits, score
 from fieldfill.sources.workspace import materialize, output_path
 
 SWEEP_SUPPORTS = (1, 2, 3, 5, 10, 20, 50)
@@ -251,3 +252,106 @@ def improve_cascade(spark: SparkSession, data_dir: str, spec: CascadeSpec = S.pa
         spark.createDataFrame([(improved.to_json(), json.dumps(history[-1][1]))],
                               "spec_json string, levels string").write.json(path)
     return spark.createDataFrame(history, "round int, levels array<string>, val_accuracy double")
+
+
+# The first choice of lookup keys for two fields, kept to show what the present ones gained.
+FIRST_DESIGNS = (
+    CascadeSpec(S.SALES_GROUP, (
+        Level((S.SOLD, S.DT), 3), Level((S.SOLD,), 2), Level((S.DT, S.ORG)), Level((S.ORG,)))),
+    CascadeSpec(S.SHIPPING_CONDITION, (
+        Level((S.SOLD, S.DT, S.SP), 3), Level((S.SHIP, S.DT, S.SP), 3), Level((S.SOLD, S.DT), 3),
+        Level((S.SHIP, S.DT), 3), Level((S.DT, S.SP)), Level((S.SOLD,), 2), Level((S.SP,)))),
+)
+
+
+def compare_designs(train: DataFrame, test: DataFrame, designs: dict[str, Sequence[CascadeSpec]],
+                    base: str) -> DataFrame:
+    """Accuracy of cascades with different keys for the same targets, on all rows, seen and new customers.
+
+    ``designs`` maps a name to one cascade per target; ``delta`` compares with the design named ``base``. All
+    designs are fitted in one plan. Outcomes are counted per customer before they meet the list of seen customers.
+    """
+    specs = [replace(s, name=f"{name}/{s.target}") for name, group in designs.items() for s in group]
+    scored = predict_many(test, FittedCascades.of(fit_cascades(train, specs)), specs, keys=(S.SOLD,))
+    counts = outcome_counts(scored, by=("target", S.SOLD))
+    seen = train.select(S.SOLD).distinct().withColumn("_seen", F.lit(True))
+    right = F.when(is_right(), F.col("_n")).otherwise(0)
+    known = F.col("_seen").isNotNull()
+
+    def accuracy(rows: Column) -> Column:
+        return ratio(F.sum(F.when(rows, right)), F.sum(F.when(rows, F.col("_n"))))
+
+    per = counts.join(seen, S.SOLD, "left").groupBy(F.split("target", "/", 2).alias("_name")).agg(
+        accuracy(F.lit(True)).alias("accuracy"), accuracy(known).alias("seen_accuracy"),
+        accuracy(~known).alias("new_accuracy"))
+    design, target = F.col("_name")[0], F.col("_name")[1]
+    reference = F.max(F.when(design == base, F.col("accuracy"))).over(Window.partitionBy(target))
+    return per.select(target.alias("target"), design.alias("design"), "accuracy", "seen_accuracy", "new_accuracy",
+                      (F.col("accuracy") - reference).alias("delta"))
+
+
+def compare_cascade_designs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first against the present choice of lookup keys for sales group and shipping condition."""
+    train, test = sales_splits(spark, data_dir, materialized=True)
+    return compare_designs(train, test, {"first": FIRST_DESIGNS, "current": (S.sales_group, S.shipping_condition)},
+                           base="first")
+
+
+START_CASCADE = CascadeSpec(S.PAYMENT_TERMS, (Level((S.SOLD,)), Level((S.ORG,))))
+# Cascades proposed for payment terms. The items have no region column, so that proposal fails.
+PROPOSED_CASCADES = (
+    ("organisation", CascadeSpec(S.PAYMENT_TERMS, (Level((S.ORG,)),))),
+    ("region", CascadeSpec(S.PAYMENT_TERMS, (Level(("REGION",)),))),
+    ("document_type", S.payment_terms),
+)
+
+
+def try_candidates(fit_rows: DataFrame, val_rows: DataFrame, start: CascadeSpec,
+                   candidates: Sequence[tuple[str, CascadeSpec]],
+                   good_enough: float = 0.95) -> tuple[CascadeSpec | None, list[tuple]]:
+    """Try cascades in turn: the best accepted one (None if the start stays) and (position, name, accuracy, status).
+
+    A candidate is accepted when its validation accuracy is strictly above the best so far. One that cannot be fitted
+    fails alone. Once a try leaves the best above ``good_enough``, the rest are skipped.
+    """
+    def accuracy(spec: CascadeSpec) -> float | None:
+        scored = predict(val_rows, FittedCascades.of(fit_cascade(fit_rows, spec)), spec)
+        right = is_right("prediction", F.col(spec.target).cast("string"))
+        return scored.agg(ratio(F.count_if(right), F.count(F.lit(1)))).first()[0]
+
+    best, chosen = accuracy(start), None
+    log = [(0, "start", best, "start")]
+    done = False
+    for position, (name, spec) in enumerate(candidates, 1):
+        if done:
+            log.append((position, name, None, "skipped"))
+            continue
+        try:
+            reached = accuracy(spec)
+        except PySparkException:
+            log.append((position, name, None, "failed"))
+        else:
+            better = reached is not None and reached > best
+            if better:
+                best, chosen = reached, spec
+            log.append((position, name, reached, "accepted" if better else "rejected"))
+        done = best is not None and best > good_enough
+    return chosen, log
+
+
+def improve_from_candidates(spark: SparkSession, data_dir: str, start: CascadeSpec = START_CASCADE,
+                            candidates: Sequence[tuple[str, CascadeSpec]] = PROPOSED_CASCADES) -> DataFrame:
+    """Try the caller's cascades for payment terms and save the best if it beats the present one.
+
+    The saved cascade is read back, fitted on all history and used to fill the later items, which are written beside it.
+    """
+    train, test = sales_splits(spark, data_dir, materialized=True)
+    split = F.lit(VALIDATION_START)
+    chosen, log = try_candidates(train.where(F.col("CREATIONTIMESTAMP") < split),
+                                 train.where(F.col("CREATIONTIMESTAMP") >= split), start, candidates)
+    if chosen is not None:
+        out = output_path(spark, "chosen_cascade")
+        spark.createDataFrame([(chosen.to_json(),)], "spec_json string").write.parquet(f"{out}/spec")
+        saved = CascadeSpec.from_json(spark.read.parquet(f"{out}/spec").first().spec_json)
+        score(train, test, saved).write.parquet(f"{out}/filled")
+    return spark.createDataFrame(log, "position int, name string, val_accuracy double, status string")
