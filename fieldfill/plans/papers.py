@@ -65,32 +65,37 @@ def task_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "author_tasks").dropDuplicates(["Author_ID", "date"])
 
 
+def counts_before(points: DataFrame, hist: DataFrame) -> DataFrame:
+    """``points`` (with Author_ID and ``_ts``) per Category, with ``_c``, the author's history rows of it before ``_ts``.
+
+    One window per (author, category), ordered by time over the author's
+    counted history and the points, gives every count as a running sum, so no history
+    row is ever paired with a point: the work is linear in both.
+    """
+    timed = (hist.groupBy("Author_ID", "Category", F.col("Submission_Date").alias("_ts"))
+             .agg(F.count(F.lit(1)).alias("_n")))
+    markers = (points.join(timed.select("Author_ID", "Category").distinct(), "Author_ID")
+               .withColumn("_n", F.lit(0)).withColumn("_mark", F.lit(1)))
+    events = timed.withColumn("_mark", F.lit(0)).unionByName(markers, allowMissingColumns=True)
+    # A marker sorts before history at the same instant, so only rows strictly before it count.
+    upto = Window.partitionBy("Author_ID", "Category").orderBy(F.col("_ts"), F.col("_mark").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return events.withColumn("_c", F.sum("_n").over(upto)).where(F.col("_mark") == 1).drop("_n", "_mark", "_ts")
+
+
 def own_modes(tasks: DataFrame, hist: DataFrame) -> DataFrame:
     """(Author_ID, date, Category, weight): weighted mode of the author's history before each task date.
 
     With the stepwise recency weights (4, 3, 2 within one, two, three
     calendar years, else 1), an author's weight for a category before date d
     is 4 C(d) - C(d - 1y) - C(d - 2y) - C(d - 3y), where C(x) counts that
-    author's rows of that category strictly before x. One window per
-    (author, category), ordered by time over the author's daily counts and
-    four markers per task date, gives every C as a running sum, so no history
-    row is ever paired with a task date: the work is linear in history plus
-    markers however many dates an author has.
+    author's rows of that category strictly before x (:func:`counts_before`).
     """
-    daily = (hist.groupBy("Author_ID", "Category", F.col("Submission_Date").alias("_ts"))
-             .agg(F.count(F.lit(1)).alias("_n")))
     points = tasks.select("Author_ID", "date").distinct().select(
         "Author_ID", "date", F.posexplode(F.array(*[
             F.timestamp_add("YEAR", F.lit(-y), F.col("date").cast("timestamp_ntz")) for y in range(4)
         ])).alias("_k", "_ts"))
-    markers = (points.join(daily.select("Author_ID", "Category").distinct(), "Author_ID")
-               .withColumn("_n", F.lit(0)).withColumn("_mark", F.lit(1)))
-    events = daily.withColumn("_mark", F.lit(0)).unionByName(markers, allowMissingColumns=True)
-    # A marker sorts before history at the same instant: C(x) counts rows strictly before x.
-    upto = Window.partitionBy("Author_ID", "Category").orderBy(F.col("_ts"), F.col("_mark").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    counted = events.withColumn("_c", F.sum("_n").over(upto)).where(F.col("_mark") == 1)
-    weights = counted.groupBy("Author_ID", "date", "Category").agg(
+    weights = counts_before(points, hist).groupBy("Author_ID", "date", "Category").agg(
         (F.lit(4) * F.sum(F.when(F.col("_k") == 0, F.col("_c")))
          - F.sum(F.when(F.col("_k") > 0, F.col("_c")))).cast("long").alias("_w"))
     best = modes_from_counts(weights.where(F.col("_w") > 0), ["Author_ID", "date"], "Category", count="_w")
@@ -181,11 +186,16 @@ def cooccurrence_pairs(spark: SparkSession, data_dir: str, cutoff: _dt.datetime
     return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("papers"))
 
 
-def cold_start(tasks: DataFrame, hist: DataFrame, dated: DataFrame) -> DataFrame:
-    """Task rows whose author has no history before the date, with whether a co-author exists then."""
+def without_history(tasks: DataFrame, hist: DataFrame) -> DataFrame:
+    """(Author_ID, date) of the task rows whose author has no history before the date."""
     first = hist.groupBy("Author_ID").agg(F.min("Submission_Date").alias("_first"))
-    cold = (tasks.select("Author_ID", "date").distinct().join(first, "Author_ID", "left")
+    return (tasks.select("Author_ID", "date").distinct().join(first, "Author_ID", "left")
             .where(F.col("_first").isNull() | (F.col("_first") >= F.col("date"))).select("Author_ID", "date"))
+
+
+def cold_start(tasks: DataFrame, hist: DataFrame, dated: DataFrame) -> DataFrame:
+    """Task rows whose author has no history before the date, with whether a co-author exists then."""
+    cold = without_history(tasks, hist)
     edges = coauthor_edges(cold, dated)
     with_co = edges.select("Author_ID", "date").distinct().withColumn("has_coauthor", F.lit(True))
     return cold.join(with_co, ["Author_ID", "date"], "left").select(
@@ -212,17 +222,12 @@ def cold_start_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_votes(tasks: DataFrame, hist: DataFrame, dated: DataFrame) -> DataFrame:
     """(Author_ID, date, Category, votes, neighbours) for cold-start task rows with at least one vote."""
-    cold = cold_start(tasks, hist, dated).select("Author_ID", "date")
-    edges = coauthor_edges(cold, dated)
-    daily = hist.groupBy("Author_ID", "Category", "Submission_Date").agg(F.count(F.lit(1)).alias("_n"))
+    edges = materialize(coauthor_edges(without_history(tasks, hist), dated), "coauthors")
     # A neighbour's own mode before a date does not depend on who asks, so it is
-    # found once per distinct (neighbour, date): a prolific author's history is
-    # expanded once per task date, not once per cold-start co-author.
-    asked = edges.select("neighbour", "date").distinct()
-    nb = (asked.join(daily.withColumnRenamed("Author_ID", "neighbour"), "neighbour")
-          .where(F.col("Submission_Date") < F.col("date")))
-    nb_counts = nb.groupBy("neighbour", "date", "Category").agg(F.sum("_n").alias("_n"))
-    nb_modes = modes_from_counts(nb_counts, ["neighbour", "date"], "Category")
+    # found once per distinct (neighbour, date).
+    asked = edges.select(F.col("neighbour").alias("Author_ID"), "date", F.col("date").cast("timestamp_ntz").alias("_ts")).distinct()
+    nb_modes = modes_from_counts(counts_before(asked, hist).where("_c > 0"), ["Author_ID", "date"], "Category", count="_c") \
+        .withColumnRenamed("Author_ID", "neighbour")
     votes = (edges.join(nb_modes, ["neighbour", "date"])
              .groupBy("Author_ID", "date", "value").agg(F.count(F.lit(1)).alias("_n")))
     best = modes_from_counts(votes, ["Author_ID", "date"], "value")
