@@ -8,7 +8,7 @@ import json
 import pytest
 
 from fieldfill.operators.cascade import CascadeSpec, FittedCascades, Level, fit_cascades, predict_many
-from fieldfill.plans import autocomplete, badges, catalog, drift, legacy, papers, sales_reports, tuning
+from fieldfill.plans import autocomplete, badges, catalog, drift, legacy, papers, sales, sales_reports, tuning
 from fieldfill.plans import sales_specs as S
 from fieldfill.sources.order_items import ORDER_ITEMS_SCHEMA
 
@@ -91,6 +91,29 @@ def test_segment_accuracy_and_remapping(spark, habits):
     assert tuple(sales_reports.remap_diagnostic(spark, habits).first()) == (3, 1.0, 1.0, 0, 0)
 
 
+def test_reports_of_all_fields(spark, habits):
+    def of_group(df):
+        return sorted(tuple(r)[1:] for r in df.where(df.target == S.SALES_GROUP).collect())
+
+    assert of_group(autocomplete.level_hit_shares(spark, habits)) == [(1, 3, 0.6, 3), (4, 2, 0.4, 1)]
+    # Always answering Y, the most frequent group of the history, is right once.
+    assert of_group(autocomplete.baseline_lift(spark, habits))[0] == pytest.approx((0.8, 0.2, 0.6, 3, 0))
+    assert of_group(autocomplete.generalization_gap(spark, habits))[0] == pytest.approx((1.0, 0.8, 0.2))
+    assert of_group(sales.model_report(spark, habits)) == [(6, 12, "Y")]
+
+
+def test_key_stability(spark, habits):
+    got = {r.level: tuple(r)[1:] for r in drift.key_stability(spark, habits).collect()}
+    assert got == {1: (3, 0, 0.0, 3, 0.0), 2: (3, 0, 0.0, 3, 0.0), 3: (3, 2, 2 / 3, 1, 0.0),
+                   4: (5, 0, 0.0, 0, None), 5: (5, 5, 1.0, 0, None), 6: (5, 5, 1.0, 0, None)}
+
+
+def test_stratified_sample(spark, habits):
+    rows = sorted(sales_reports.stratified_sample(spark, habits).collect(), key=lambda r: r.sample_pos)
+    assert [r[S.SALES_GROUP] for r in rows] == ["Y"] * 6 + ["X"] * 5 + ["W"]
+    assert [int(r.SALESDOCUMENT) for r in rows] == [*range(5, 11), *range(5), 11]
+
+
 def test_co_drift_matrix(spark, habits):
     got = {(r.field_a, r.field_b): r.pct for r in drift.co_drift_matrix(spark, habits).collect()}
     moved = {S.SALES_GROUP, S.HEADER_TERMS}
