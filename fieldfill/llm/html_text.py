@@ -35,10 +35,11 @@ _LIST, _TABLE = frozenset(("ul", "ol", "menu", "dir")), frozenset(("table",))
 IMPLIED_END = {
     "li": (frozenset(("li",)), _LIST), "dt": (frozenset(("dt", "dd")), frozenset(("dl",))),
     "dd": (frozenset(("dt", "dd")), frozenset(("dl",))), "option": (frozenset(("option",)), frozenset(("select",))),
-    "tr": (frozenset(("tr", "td", "th", "caption")), _TABLE), "td": (frozenset(("td", "th")), _TABLE | {"tr"}),
-    "th": (frozenset(("td", "th")), _TABLE | {"tr"}),
+    "tr": (frozenset(("tr", "td", "th", "caption")), _TABLE),
+    **{t: (frozenset(("td", "th", "caption")), _TABLE | {"tr"}) for t in ("td", "th")},
     **{t: (frozenset(("tr", "td", "th", "thead", "tbody", "tfoot", "caption")), _TABLE) for t in ("thead", "tbody", "tfoot")},
 }
+_ROW_GROUPS = frozenset("table thead tbody tfoot".split())
 # A paragraph also ends where one of these begins.
 ENDS_PARAGRAPH = BLOCK - frozenset("body caption html td th tr tbody thead tfoot option legend summary".split())
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)""", re.S)
@@ -96,8 +97,12 @@ def parse(html: str) -> Node:
             close(frozenset(("p",)), frozenset(("table", "td", "th", "li", "div", "article", "section")))
         if tag in IMPLIED_END:
             close(*IMPLIED_END[tag])
-        if tag in ("html", "body"):
+        if tag in ("html", "body") or tag == "form" and stack[-1].tag in _ROW_GROUPS | {"tr"}:
             continue
+        if tag in ("td", "th") and stack[-1].tag in _ROW_GROUPS:
+            row = Node("tr")
+            stack[-1].children.append(row)
+            stack.append(row)
         node = Node(tag, {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(found[3])}
                     if found[3].strip("/ \n\t") else None)
         stack[-1].children.append(node)
@@ -174,6 +179,18 @@ def _rows(table: Node) -> list[list[Node]]:
     return [r for r in rows if r]
 
 
+def _outside_cells(table: Node) -> Node:
+    """Captions, and whatever else stands between the cells of a table; browsers show it before the table."""
+    found, waiting = Node("div"), list(reversed(table.children))
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, Node) and node.tag in ("tr", "thead", "tbody", "tfoot") and not node.hidden:
+            waiting += [*reversed(node.children), " "]
+        elif isinstance(node, str) or node.tag not in ("td", "th"):
+            found.children.append(node)
+    return found
+
+
 def _aligned(table: Node, depth: int) -> str:
     """A table with its cells in columns; a cell of several lines makes its row as high, and spans take their columns."""
     rows = [[(render(cell, depth + 1).split("\n"), max(1, int(s) if (s := cell.attributes.get("colspan", "1")).isdecimal()
@@ -228,10 +245,8 @@ def render(root: Node, depth: int = 0) -> str:
             page.block(node.tag in SPACED and not numbers)
             waiting.append(("close", node, indent))
         if node.tag == "table" and depth < DEEPEST:
-            for caption in node.children:
-                if isinstance(caption, Node) and caption.tag == "caption" and not caption.hidden:
-                    page.write(render(caption, depth + 1), True)
-                    page.block()
+            page.write(render(_outside_cells(node), depth + 1), True)
+            page.block()
             page.write(_aligned(node, depth), True)
             continue
         if node.tag in _LIST:

@@ -186,9 +186,10 @@ def deduplicate(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> D
     found = near_duplicates(docs, shingle_words, max_bits)
     kept = found.where("doc_id = component_id").select("doc_id").distinct()
     named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    nameless = with_fingerprints(docs.where("doc_id is null"), shingle_words)
+    nameless = with_fingerprints(docs.where("doc_id is null").select("text", F.struct("*").alias("doc")), shingle_words)
     orphans = found.where("component_id is null").select("simhash").distinct()
-    return named.unionByName(nameless.join(orphans, "simhash", "left_semi").dropDuplicates(["simhash"]).drop("simhash"))
+    return named.unionByName(
+        nameless.join(orphans, "simhash", "left_semi").dropDuplicates(["simhash"]).select("doc.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
