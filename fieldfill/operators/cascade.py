@@ -217,8 +217,12 @@ def fit_cascades(train: DataFrame, specs: Sequence[CascadeSpec]) -> DataFrame:
     The default row has the default level, an empty key, the overall mode,
     its count and the number of fitted rows.
     """
-    groups = ["target", "level", "key"]
-    modes = modes_from_counts(fit_counts(train, specs), groups, "value")
+    return model_from_counts(fit_counts(train, specs), specs)
+
+
+def model_from_counts(counts: DataFrame, specs: Sequence[CascadeSpec]) -> DataFrame:
+    """Model table from the counts of :func:`fit_counts`, or from sums of several such tables."""
+    modes = modes_from_counts(counts, ["target", "level", "key"], "value")
     return (modes.where(_threshold(specs))
             .select(F.col("target"), F.col("level").cast("int"), "key", "value", "support", "total"))
 
