@@ -8,8 +8,10 @@ import json
 import pytest
 
 from fieldfill.operators.cascade import CascadeSpec, FittedCascades, Level, fit_cascades, predict_many
-from fieldfill.plans import autocomplete, badges, catalog, drift, legacy, papers, sales, sales_reports, tuning
+from fieldfill.plans import (
+    autocomplete, badges, catalog, drift, legacy, papers, profiling, sales, sales_reports, tuning)
 from fieldfill.plans import sales_specs as S
+from fieldfill.sources import tables
 from fieldfill.sources.order_items import ORDER_ITEMS_SCHEMA
 
 FIT, VALIDATE, LATER = dt.datetime(2021, 3, 1), dt.datetime(2021, 8, 1), dt.datetime(2022, 2, 1)
@@ -256,3 +258,52 @@ def test_lookups_that_share_a_hot_customer_are_split(spark, small_partitions):
     filled = predict_many(rows, fitted, specs, keys=("id",))
     assert "skew=true" in executed_plan(filled)
     assert filled.where("prediction is null").count() == 0
+
+
+def test_target_summary(spark):
+    rows = [("1", "X")] * 3 + [("1", None)] * 5 + [("2", "Y")] * 3 + [("2", "X")] + [(None, "Z")] * 2 + [("3", None)]
+    table = spark.createDataFrame(rows, "org string, grp string")
+    got = [tuple(r) for r in profiling.target_summary(table, "grp", "org", n_segments=2, n_values=2).collect()]
+    assert sorted(got, key=str) == sorted([
+        ("overall", None, "X", 4, 4 / 15), ("segment", "1", "X", 3, 3 / 8), ("segment", "2", "Y", 3, 3 / 4),
+        ("top_value", "1", "X", 4, 4 / 15), ("top_value", "2", "Y", 3, 3 / 15)], key=str)
+
+
+def test_drift_accuracy_trend(spark, monkeypatch):
+    def table(column, values):
+        frame = spark.createDataFrame(list(zip("abcd", values)), f"{'field' if column == 'drift_pct' else 'target'} string, {column} double")
+        return lambda *_: frame
+
+    # d is too accurate to count; the others lie on y = 90 - x.
+    monkeypatch.setattr(drift, "drift_rate", table("drift_pct", (10.0, 20.0, 30.0, 0.0)))
+    monkeypatch.setattr(autocomplete, "evaluate", table("accuracy", (0.8, 0.7, 0.6, 0.99)))
+    assert tuple(drift.drift_accuracy_trend(spark, "").first()) == pytest.approx((3, -1, 90, 1))
+    monkeypatch.setattr(autocomplete, "evaluate", table("accuracy", (0.8, 0.1, 0.2, 0.99)))
+    assert tuple(drift.drift_accuracy_trend(spark, "").first()) == (1, None, None, None)
+
+
+def test_describe_tables_and_probes(spark):
+    tables_ = {"one": spark.createDataFrame([(1, "a"), (1, "a")], "Id long, name string"),
+               "none": spark.createDataFrame([], "day date")}
+    assert {tuple(r) for r in tables.describe_tables(tables_).collect()} == {
+        ("one", "Id", 1, "bigint", 2), ("one", "name", 2, "string", 2), ("none", "day", 1, "date", 0)}
+    log = tables.run_probes(spark, ["SELECT * FROM range(9)", "SELECT nothing", "SELECT * FROM range(3)"], max_rows=5).collect()
+    assert [(r.probe, r.success, r.row_count) for r in log] == [(1, True, 5), (2, False, None), (3, True, 3)]
+    assert "nothing" in log[1].error and log[0].error is None
+
+
+def test_annotations_and_view_summary(spark, tmp_path):
+    folder = write_items(spark, tmp_path, [(2, FIT, "A", "T1", {S.PLANT: "P"}), (1, FIT, "B", "T1", {})])
+    second = {"fields": [{"fieldName": "plant", "fieldDescription": "later"}, {"fieldName": "SoldToParty", "target_column": "x"}]}
+    first = {"description": "about", "fields": [
+        {"fieldName": "Plant", "fieldDescription": "site", "target_column": "PLANT"}, {"fieldName": "B", "target_column": "b"},
+        {"fieldName": "PLANT", "fieldDescription": "the site", "target_column": "PLANT"}, {"fieldName": "c"}]}
+    spark.createDataFrame([("2.json", json.dumps({"z": first, "a": second})), ("9.json", json.dumps({"y": {}, "x": second}))],
+                          "path string, content string").write.parquet(f"{folder}/catalog_docs.parquet")
+    got = {r.column_name: tuple(r)[1:4] + tuple(r)[5:] for r in catalog.annotate_fields(spark, folder).collect()}
+    assert got["PLANT"] == ("z", "the site", True, 1, 1)
+    assert got["SOLDTOPARTY"] == ("a", "", True, 2, 0)
+    assert got["SALESGROUP"] == (None, None, None, 0, 3)
+    assert {tuple(map(str, r)) for r in catalog.catalog_summary(spark, folder).collect()} == {
+        ("2.json", "z", "about", "3", "['B', 'PLANT']"), ("2.json", "a", "", "2", "['SOLDTOPARTY']"),
+        ("9.json", "y", "", "0", "[]"), ("9.json", "x", "", "2", "['SOLDTOPARTY']")}
