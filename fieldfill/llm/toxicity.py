@@ -28,12 +28,17 @@ class FactorizationMachine:
     bias: float
 
     def known(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of those terms of a text that the model knows, each once, and the logarithms of their counts."""
+        """Positions of those terms of a text that the model knows, each once, and their shares.
+
+        Shares grow with the logarithm of a term's count; their squares add up to 1, so long texts don't
+        outweigh short ones.
+        """
         if not len(self.terms) or not len(terms):
             return np.zeros(0, np.int64), np.zeros(0)
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         at, counts = np.unique(at[self.terms[at] == terms], return_counts=True)
-        return at, np.log1p(counts)
+        x = np.log1p(counts)
+        return at, x / max(np.sqrt(x @ x), 1e-9)
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic; without known terms, the share of toxic examples decides."""
@@ -55,30 +60,25 @@ def _sigmoid(x: float) -> float:
     return float(1 / (1 + np.exp(-min(30.0, max(-30.0, x)))))
 
 
-def train(examples: list[tuple[np.ndarray, int]], *, factors: int = 4, epochs: int = 10, rate: float = 0.1,
-          decay: float = 1e-3, telling: float = 5.0, seed: int = 0) -> FactorizationMachine:
+def train(examples: list[tuple[np.ndarray, int]], *, factors: int = 4, epochs: int = 10, rate: float = 1.0,
+          decay: float = 1e-4, inertia: float = 30.0, seed: int = 0) -> FactorizationMachine:
     """Fit by stochastic gradient descent with a learning rate per coordinate.
 
-    An example is (term hashes of a text, 0 or 1). Both classes weigh the same in total. Only terms
-    are kept whose frequencies in the two classes differ by ``telling`` standard errors. Without
-    examples every score is about 0; with one class only, it is about that class.
+    An example is (term hashes of a text, 0 or 1). Both classes weigh the same in total. All
+    terms take part, since some tell only together; ``inertia`` is the squared gradient that each weight starts with,
+    so that terms of few texts stay near 0. Without examples every score is about 0; with one class only, it is about
+    that class.
     """
     labels = np.array([y for _, y in examples], np.int64)
     if len(set(labels.tolist())) < 2:
         return FactorizationMachine(np.zeros(0, np.uint32), np.zeros(0), np.zeros((0, factors)),
                                     30.0 if labels.any() else -30.0)
     toxic = labels.sum()
-    terms, back = np.unique(np.concatenate([np.unique(t) for t, _ in examples]), return_inverse=True)
-    owner = np.repeat(labels, [len(np.unique(t)) for t, _ in examples])
-    inside, found = np.bincount(back, owner, len(terms)), np.bincount(back, minlength=len(terms))
-    share = found / len(labels)
-    error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / (len(labels) - toxic)))
-    apart = np.abs(inside / toxic - (found - inside) / (len(labels) - toxic))
-    terms = terms[apart > telling * error]
+    terms = np.unique(np.concatenate([np.unique(t) for t, _ in examples]))
     random = np.random.default_rng(seed)
-    model = FactorizationMachine(terms, np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), factors)), 0.0)
+    model = FactorizationMachine(terms, np.zeros(len(terms)), random.normal(0, 0.1, (len(terms), factors)), 0.0)
     w, v = model.weights, model.vectors
-    w_sum, v_sum, bias, bias_sum = np.full(w.shape, 1e-2), np.full(v.shape, 1e-2), 0.0, 1e-2
+    w_sum, v_sum, bias, bias_sum = np.full(w.shape, inertia), np.full(v.shape, inertia), 0.0, inertia
     rows = [(*model.known(t), y) for t, y in examples]
     for _ in range(epochs):
         for i in random.permutation(len(rows)):

@@ -60,7 +60,7 @@ def test_pairs_of_terms_count_beyond_single_terms():
     both, one, other, none = "blorb them today", "blorb it today", "like them today", "like it today"
     rows = [(toxicity.terms_of(t), y) for t, y in ((both, 1), (one, 0), (other, 0), (none, 1)) for _ in range(100)]
     rng.shuffle(rows)
-    model = toxicity.train(rows, telling=-1.0, epochs=60)
+    model = toxicity.train(rows)
     assert model.score(both) > 0.5 > model.score(one)
     assert model.score(none) > 0.5 > model.score(other)
 
