@@ -22,13 +22,13 @@ STEPS = 1024
 
 
 def ngram_buckets(text: str | None) -> np.ndarray:
-    """Bucket numbers of all word tokens and pairs of neighbours of a text.
+    """Bucket numbers of all word tokens and pairs of neighbours of a text, and of the parts of runs of many words.
 
     Words are taken between white space with their punctuation, since noise often sits there.
     """
-    words = word_hashes(text, marks=True)[0]
+    words, parts = word_hashes(text, marks=True)
     pairs = words[:-1] * np.uint32(0x9E3779B1) ^ words[1:]
-    return np.concatenate([words, pairs * np.uint32(0x85EBCA6B)]) >> np.uint32(32 - BITS)
+    return np.concatenate([words, pairs * np.uint32(0x85EBCA6B), parts]) >> np.uint32(32 - BITS)
 
 
 def log_ratios(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:

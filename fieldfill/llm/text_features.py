@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 # Code points handled at a time, so that a very long text needs no array of its own length.
 BLOCK = 1 << 20
-# Bytes of a word that are hashed.
+# Bytes beyond which a run of letters may be more than one word.
 LONG_WORD = 24
+# Bytes of the overlapping parts of such runs: two and four Chinese, Japanese or Thai characters.
+PARTS = (6, 12)
 
 # Lower-cases A-Z and turns every other ASCII character but 0-9 and a-z into a space.
 _WORD_TABLE = bytes(
@@ -23,6 +25,9 @@ _WORD_TABLE = bytes(
 # Lower-cases A-Z and turns control characters into spaces.
 _TOKEN_TABLE = bytes(b + 32 if 65 <= b <= 90 else max(b, 32) for b in range(256))
 
+# Bytes that begin a character of three bytes or more, without the punctuation and symbols from U+2000 to U+2FFF.
+_UNSPACED = np.array([b >= 0xE0 and b != 0xE2 for b in range(256)])
+
 
 def python_rows(*columns: pa.Array, rows: int = 128) -> Iterator:
     """Values of an Arrow column, or tuples of several, turned into Python objects a few rows at a time.
@@ -40,17 +45,17 @@ def plain_words(text: str | None) -> list[bytes]:
 
 
 def word_hashes(text: str | None, prefixes: range = range(0), marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of a text's plain words in order, and of the words' beginnings.
+    """32-bit hashes of a text's plain words in order, and of parts of the words.
 
-    ``prefixes`` are the lengths, in bytes, at which the beginnings of longer words are hashed as well. Of a
-    word over ``LONG_WORD`` bytes, its first bytes and its length count. With ``marks``, punctuation belongs to the words.
+    Parts are the beginnings of words at the lengths ``prefixes``, in bytes, and all ``PARTS`` of runs that may hold
+    many words: those over ``LONG_WORD`` bytes, and those in scripts that don't put spaces between words. With
+    ``marks``, punctuation belongs to the words.
     """
     letters = np.frombuffer((text or "").encode("utf-8", "replace").translate(_TOKEN_TABLE if marks else _WORD_TABLE) + b" ",
                             np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], letters == 32])))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    hashes = lengths.astype(np.uint32)
-    running, left, beginnings = np.full(len(starts), 0x811C9DC5, np.uint32), np.arange(len(starts)), []
+    running, left, parts = np.full(len(starts), 0x811C9DC5, np.uint32), np.arange(len(starts)), []
     for size in range(1, LONG_WORD + 1):
         left = left[lengths[left] >= size]
         if not len(left):
@@ -58,9 +63,45 @@ def word_hashes(text: str | None, prefixes: range = range(0), marks: bool = Fals
         running[left] = (running[left] ^ letters[starts[left] + size - 1]) * np.uint32(0x01000193)
         if size in prefixes:
             longer = left[lengths[left] > size]
-            beginnings.append(_mixed(running[longer] + np.uint32(size)))
-    hashes = _mixed(running ^ (hashes << np.uint32(24)))
-    return hashes, np.concatenate(beginnings) if beginnings else np.zeros(0, np.uint32)
+            parts.append(_mixed(running[longer] + np.uint32(size)))
+    long = np.flatnonzero(lengths > LONG_WORD)
+    if len(long):
+        running[long] ^= _whole(letters, starts[long], lengths[long])
+    unspaced = np.add.reduceat(_UNSPACED[letters], starts, dtype=np.int64) > 0 if len(starts) else np.zeros(0, bool)
+    crowded = np.flatnonzero(unspaced | (lengths > LONG_WORD))
+    if len(crowded):
+        parts += _windows(letters, starts[crowded], lengths[crowded])
+    hashes = _mixed(running ^ (lengths.astype(np.uint32) << np.uint32(24)))
+    return hashes, np.concatenate(parts) if parts else np.zeros(0, np.uint32)
+
+
+def _inside(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... for each of the lengths, one after the other."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _whole(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hashes of all bytes of some runs."""
+    inside = _inside(lengths)
+    powers = np.cumprod(np.full(lengths.max(), 0x01000193, np.uint32), dtype=np.uint32)
+    terms = powers[inside] * letters[np.repeat(starts, lengths) + inside]
+    return _mixed(np.add.reduceat(terms, np.cumsum(lengths) - lengths, dtype=np.uint32))
+
+
+def _windows(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the parts of ``PARTS`` bytes that start at each character of some runs and lie within them."""
+    inside = _inside(lengths)
+    at, room = np.repeat(starts, lengths) + inside, np.repeat(lengths, lengths) - inside
+    first = letters[at] & 0xC0 != 0x80
+    at, room, found = at[first], room[first], []
+    running = np.full(len(at), 0x811C9DC5, np.uint32)
+    for size in range(1, max(PARTS) + 1):
+        fits = room >= size
+        at, room, running = at[fits], room[fits], running[fits]
+        running = (running ^ letters[at + size - 1]) * np.uint32(0x01000193)
+        if size in PARTS:
+            found.append(_mixed(running ^ np.uint32(size << 16)))
+    return found
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:

@@ -35,9 +35,10 @@ class FactorizationMachine:
         """
         if not len(self.terms) or not len(terms):
             return np.zeros(0, np.int64), np.zeros(0)
+        terms, counts = np.unique(terms, return_counts=True)
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        at, counts = np.unique(at[self.terms[at] == terms], return_counts=True)
-        x = np.log1p(counts)
+        found = self.terms[at] == terms
+        at, x = at[found], np.log1p(counts[found])
         return at, x / max(np.sqrt(x @ x), 1e-9)
 
     def score(self, text: str | None) -> float:

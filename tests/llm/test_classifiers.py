@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from fieldfill.llm import importance, language_id, toxicity, url_filter
+from fieldfill.llm.text_features import word_hashes
 
 WORDS = {"en": "the of and that with this from have which would there their about".split(),
          "de": "der die und nicht einen durch werden zwischen über schon wieder auch".split()}
@@ -65,6 +66,18 @@ def test_pairs_of_terms_count_beyond_single_terms():
     assert model.score(none) > 0.5 > model.score(other)
 
 
+def test_every_part_of_a_text_without_spaces_counts():
+    # Made-up sentences for the test; only the last two characters tell them apart.
+    rng = random.Random(4)
+    start = lambda: "".join(rng.choice("今天气很好我们起去公园散步然后回家吃饭") for _ in range(30))
+    model = toxicity.train([(toxicity.terms_of(start() + end), y) for end, y in (("坏蛋", 1), ("朋友", 0)) for _ in range(100)])
+    assert all(model.score(start() + "坏蛋" + start()) > 0.5 > model.score(start() + "朋友" + start()) for _ in range(20))
+    same = start()
+    assert set(importance.ngram_buckets(same + "坏蛋")) - set(importance.ngram_buckets(same + "朋友"))
+    long = "x" * 40
+    assert word_hashes(long + "a")[0] != word_hashes(long + "b")[0]
+
+
 def test_toxicity_of_odd_rows(spark):
     # Made-up insults for the test.
     docs = spark.createDataFrame(
