@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 POSITION_BITS = 28
 _POSITION = (1 << POSITION_BITS) - 1
 KMER_WORDS = 3
+# Group 1 is a run of up to 16 characters without white space, or 16 characters from any place of a longer one.
+WORDS = r"(?=((?<!\S)\S{1,16}+(?!\S)|\S{16}))(?:\1(?!\S)|\S)"
 # Entries of a signature, a power of two: each takes the k-mers whose hash starts with its number.
 ENTRY_BITS = 6
 # Documents that share one sorted group when each row is given its successor.
@@ -39,8 +41,8 @@ def _leap(start: Column, bits: int, holds: Callable[[Column], Column]) -> Column
 def signature(text: Column, kmer_words: int = KMER_WORDS) -> Column:
     """Order MinHash signature of a text: an array of at most 64 longs, one per entry that has k-mers.
 
-    Words are runs without white space; longer runs than 16 characters are cut, so that text
-    without spaces has k-mers too. A text of fewer words is one k-mer. A null text, like one without
+    Words are runs without white space. A run longer than 16 characters may hold many words: every 16 characters in a row
+    count as one there, so that an edit changes only the k-mers around it. A text of fewer words is one k-mer. A null text, like one without
     words, gives an empty array.
     """
     hash_of = lambda x: F.shiftright(x, POSITION_BITS)
@@ -84,7 +86,7 @@ def signature(text: Column, kmer_words: int = KMER_WORDS) -> Column:
 
         return F.filter(F.transform(least, pair), lambda x: x.isNotNull())
 
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S{1,16}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORDS), F.lit(1))
     return _let(F.sort_array(_let(F.sort_array(_let(words, kmers)), numbered)), entries)
 
 
