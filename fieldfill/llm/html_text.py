@@ -28,6 +28,10 @@ BLOCK = frozenset("""address article aside blockquote body caption center dd det
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre search section summary
 table tbody td tfoot th thead tr ul""".split())
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul menu".split())
+# What may stand in a page's head; anything else begins the body.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
+# Elements of other languages, in which a tag ending in "/>" has no content, and those within them that hold HTML again.
+FOREIGN, HTML_AGAIN = frozenset(("svg", "math")), frozenset(("foreignobject", "desc", "title"))
 # Tables within tables that keep their columns.
 DEEPEST = 20
 # What an opening tag closes first, and the elements beyond which it doesn't look.
@@ -51,10 +55,10 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 class Node:
     """An element with its attributes; children are nodes and strings."""
 
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "foreign")
 
-    def __init__(self, tag: str, attributes: dict[str, str] | None = None):
-        self.tag, self.attributes, self.children = tag, attributes or {}, []
+    def __init__(self, tag: str, attributes: dict[str, str] | None = None, foreign: bool = False):
+        self.tag, self.attributes, self.children, self.foreign = tag, attributes or {}, [], foreign
 
     @property
     def hidden(self) -> bool:
@@ -62,6 +66,16 @@ class Node:
                 or self.tag == "input" or bool(_INVISIBLE.search(self.attributes.get("style", ""))))
 
 
+def _ends_itself(attributes: str) -> bool:
+    """Whether a tag ends in "/>", with the slash outside of any attribute's value."""
+    if not attributes.endswith("/"):
+        return False
+    last = None
+    for last in _ATTRIBUTE.finditer(attributes):
+        pass
+    return not (last and last[4] and last.end() == len(attributes))
+
+
 def parse(html: str) -> Node:
     """Build the tree of a page. Any text is accepted: stray end tags are ignored, open elements end with the page."""
     root = Node("html")
@@ -78,9 +92,14 @@ def parse(html: str) -> Node:
                 del stack[cut:]
                 return
 
+    def write(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            stack.pop()
+        stack[-1].children.append(unescape(text))
+
     while found := _MARKUP.search(html, at):
         if found.start() > at:
-            stack[-1].children.append(unescape(html[at:found.start()]))
+            write(html[at:found.start()])
         at = found.end()
         if not found[2]:
             continue
@@ -93,6 +112,8 @@ def parse(html: str) -> Node:
                 if stack[depth].tag == "table":
                     break
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in ENDS_PARAGRAPH:
             close(frozenset(("p",)), frozenset(("table", "td", "th", "li", "div", "article", "section")))
         if tag in IMPLIED_END:
@@ -103,9 +124,12 @@ def parse(html: str) -> Node:
             row = Node("tr")
             stack[-1].children.append(row)
             stack.append(row)
+        foreign = tag in FOREIGN or stack[-1].foreign and stack[-1].tag not in HTML_AGAIN
         node = Node(tag, {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(found[3])}
-                    if found[3].strip("/ \n\t") else None)
+                    if found[3].strip("/ \n\t") else None, foreign)
         stack[-1].children.append(node)
+        if foreign and _ends_itself(found[3]):
+            continue
         if tag in RAW:
             end = re.compile(rf"(?i)</{re.escape(tag)}\b[^>]*>").search(html, at)
             text = html[at:end.start() if end else len(html)]
@@ -114,7 +138,7 @@ def parse(html: str) -> Node:
         elif tag not in VOID:
             stack.append(node)
     if at < len(html):
-        stack[-1].children.append(unescape(html[at:]))
+        write(html[at:])
     return root
 
 
