@@ -8,6 +8,7 @@ context, tell how new it is: a name or path shrinks, a secret does not.
 
 from __future__ import annotations
 
+import math
 import re
 
 import pyarrow as pa
@@ -32,6 +33,10 @@ CONTEXT = 200
 # Marginal compressed bytes per character from which a token counts as incompressible. Random letters and
 # digits take 0.83 or more behind a short context, names and paths made of words 0.77 at most.
 NOVELTY = 0.8
+# Tokens of hexadecimal digits, UUIDs included. Such a digit carries 4 bits and one of all letters and digits almost 6,
+# so the same share of the threshold is enough for them: random ones take 0.6 or more.
+_HEX_DIGITS = re.compile(r"=?(?:0[xX])?[0-9a-fA-F-]+")
+HEX_SHARE = 4 / math.log2(62)
 # Common code, configuration names and English fragments that prime the compressor.
 DICTIONARY = """
 import from return class function const static public private protected void string integer boolean null true false
@@ -80,7 +85,8 @@ def novel_spans(text: str, meter: NoveltyMeter, threshold: float = NOVELTY) -> l
                 break
             done = m.end()
             before, after = text[max(0, m.start() - CONTEXT):m.start()], text[m.end():m.end() + CONTEXT]
-            if meter.novelty(m.group(), before, after) >= threshold:
+            least = threshold * HEX_SHARE if _HEX_DIGITS.fullmatch(m.group()) else threshold
+            if meter.novelty(m.group(), before, after) >= least:
                 spans.append((m.start(), m.end(), "novel"))
     return spans
 
