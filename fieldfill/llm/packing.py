@@ -10,6 +10,7 @@ Spark counts the lengths, and places every piece by its rank among the pieces of
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import Counter
 
@@ -31,10 +32,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """Read a byte-level vocabulary of ranked tokens; names of special tokens count as ordinary text."""
+    """Read a byte-level vocabulary of ranked tokens, and its added tokens from the ``.json`` file of the same name."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def fullest(counts: dict[int, int], capacity: int) -> list[int]:
@@ -92,7 +95,7 @@ def plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[
 def tokenize(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """``doc_id, piece, start, length, ids`` of every document: its token ids and ``end_id``, cut where too long.
 
-    All pieces but the first hold ``capacity`` tokens. A null text counts as empty. ``lane`` and
+    Names of added tokens in a text become those tokens. All pieces but the first hold ``capacity`` tokens. A null text counts as empty. ``lane`` and
     ``rank`` number the pieces of each length within a task.
     """
     def cut(batches):
@@ -101,7 +104,7 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS,
             for start in range(0, batch.num_rows, 128):
                 rows = []
                 for doc_id, text in python_rows(*batch.slice(start, 128).columns):
-                    ids = np.append(np.array(encoding.encode_ordinary(text or ""), np.uint32), np.uint32(end_id))
+                    ids = np.append(np.array(encoding.encode(text or "", allowed_special="all"), np.uint32), np.uint32(end_id))
                     at = 0
                     for piece in range(-(-len(ids) // capacity)):
                         length = capacity if piece else (len(ids) - 1) % capacity + 1
