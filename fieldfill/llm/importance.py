@@ -85,8 +85,7 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
 def resample(docs: DataFrame, target_ids: DataFrame, keep: float = 0.8, seed: int = 7) -> DataFrame:
     """``doc_id, log_weight, draw, selected`` of every document; ``keep`` is the share to select.
 
-    ``log_weight`` is the mean log ratio over the document's n-grams times the square root of
-    their number, so that long documents don't outweigh all others. Documents with equal draws at the
+    ``log_weight`` is the sum of the log ratios of the document's n-grams. Documents with equal draws at the
     border are all selected, repeated rows of an id included. Null and empty texts weigh 0.
     """
     ratios = log_ratios(docs, target_ids)
@@ -94,8 +93,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, keep: float = 0.8, seed: in
     def weigh(texts: pa.Array) -> pa.Array:
         rows = []
         for text in python_rows(texts):
-            buckets = ngram_buckets(text)
-            rows.append(float(ratios[buckets].sum() / np.sqrt(len(buckets))) if len(buckets) else 0.0)
+            rows.append(float(ratios[ngram_buckets(text)].sum()))
         return pa.array(rows, pa.float64())
 
     weighed = materialize(docs.select("doc_id", F.arrow_udf(weigh, "double")("text").alias("log_weight"))

@@ -136,3 +136,12 @@ def test_resampling_prefers_target_like_texts(spark):
     kept = [r.doc_id for r in got if r.selected and r.doc_id < 500]
     assert np.mean([i % 4 > 0 for i in kept]) > 0.95
     assert importance.resample(docs.limit(0), target).count() == 0
+
+
+def test_log_weight_is_the_log_ratio_of_both_models(spark):
+    docs = spark.createDataFrame([(1, "a b a b a b"), (2, "c d"), (3, None)], "doc_id long, text string")
+    target = docs.where("doc_id = 1").select("doc_id")
+    ratios = importance.log_ratios(docs, target)
+    got = {r.doc_id: r.log_weight for r in importance.resample(docs, target).collect()}
+    expected = {r.doc_id: sum(ratios[b] for b in importance.ngram_buckets(r.text)) for r in docs.collect()}
+    assert all(abs(got[i] - expected[i]) < 1e-9 for i in expected) and got[1] > 0 > got[2] and got[3] == 0
