@@ -70,11 +70,13 @@ def segment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales-group accuracy for new customers and for seen customers whose habit held or changed."""
     train, test = sales_splits(spark, data_dir, materialized=True)
     counts = E.outcome_counts(score(train, test, S.sales_group, keep=(S.SOLD,)), by=(S.SOLD,))
-    habits = period_modes(train, test, [S.SALES_GROUP])
+    habits = period_modes(train, test, [S.SALES_GROUP]).withColumnRenamed(S.SOLD, "_customer")
     segment = (F.when(~F.col("in_train"), "new")
                .when(F.coalesce(F.col("old_mode") != F.col("new_mode"), F.lit(False)), "seen_changed")
                .otherwise("seen_stable"))
-    return E.segment_accuracy(counts.join(habits, S.SOLD).withColumn("segment", segment))
+    # Items without a customer stay in the report.
+    same = F.col(S.SOLD).eqNullSafe(F.col("_customer"))
+    return E.segment_accuracy(counts.join(habits, same).withColumn("segment", segment))
 
 
 def confusion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,14 @@ def test_segment_accuracy_and_remapping(spark, habits):
     assert tuple(sales_reports.remap_diagnostic(spark, habits).first()) == (3, 1.0, 1.0, 0, 0)
 
 
+def test_items_without_a_customer_count_in_segments(spark, tmp_path):
+    group = {S.SALES_GROUP: "X"}
+    items = write_items(spark, tmp_path, [
+        (3, FIT, "A", "T1", group), (1, LATER, "A", "T1", group), (3, LATER, None, "T1", group)])
+    got = {r.segment: (r.rows, r.share) for r in sales_reports.segment_accuracy(spark, items).collect()}
+    assert got == {"new": (3, 0.75), "seen_stable": (1, 0.25)}
+
+
 def test_reports_of_all_fields(spark, habits):
     def of_group(df):
         return sorted(tuple(r)[1:] for r in df.where(df.target == S.SALES_GROUP).collect())
