@@ -5,19 +5,21 @@ empty word it counts all occurrences of the prefix. Tasks build stripes from who
 prefix together and adds them up word by word. The sums give all that the scores need: extensions of a phrase and
 their counts, the prefix totals, and the greatest count among the longer phrases around a phrase.
 
-Stripes grow with the prefix in three passes over the texts. Each pass leaves out extensions that
-cannot be frequent, since they hold a word or a pair of words that isn't. A bitmap of fixed size tells that; where
+Stripes grow with the prefix in four passes over the texts. Each pass leaves out extensions that
+cannot be frequent, since they hold a shorter phrase that isn't. A bitmap of fixed size tells that; where
 hashes meet in it, rare phrases are counted in vain, but no frequent one is lost.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ BLOCK = 8 << 20
 FILTER_BITS = 26
 # The stripe of a very frequent prefix is dealt out in this many parts, by next word.
 PARTS = 256
-# A word with more than this share of a language's words makes its stripes very frequent; there are 200 such words at most.
+# A prefix is very frequent if it begins at more than this share of a language's words; 200 of each length do at most.
 HOT_SHARE = 1 / 200
 
 # Bytes of a text: 0 belongs to a word, 1 ends a word, 2 ends a piece.
@@ -42,7 +44,8 @@ _KIND[list(b".,;:!?\n\x0b\x0c\r")] = 2
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _END = re.compile(rb"[ \t.,;:!?\n-\r]")
 _NEXT_WORDS = re.compile(rb"(?:[ \t]*[^ \t.,;:!?\n-\r]+){0,%d}" % (LONGEST - 1))
-_STRIPES = "lang string, prefix string, part int, nexts array<string>, counts array<long>"
+# Next words are joined by spaces, which takes half the room of an array.
+_STRIPES = "lang string, prefix string, part int, nexts string, counts array<int>"
 
 
 @dataclass(frozen=True)
@@ -116,79 +119,72 @@ def _words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]
             words.dictionary.to_pylist())
 
 
-def _stripes(lang: str, data: bytes, counted: int, lengths: range, words_known: FrequentPhrases | None,
-             pairs_known: FrequentPhrases | None, hot: frozenset) -> Iterator[pa.RecordBatch]:
-    """Stripes of all prefixes of the given lengths in a block of text, one length at a time."""
+def _stripes(lang: str, data: bytes, counted: int, lengths: range, known: list[FrequentPhrases],
+             hot: Set[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
+    """Stripes of all prefixes of the given lengths in a block of text, one length at a time.
+
+    ``known`` filters phrases of one word, two words and so on, as far as earlier passes have counted them.
+    """
     starts, pieces, words, names = _words(data)
-    if not len(words):
-        return
-    frequent = words_known.holds(lang, names)[words] if words_known else np.ones(len(words), bool)
-    linked = np.zeros(len(words), bool)  # whether the next word may follow in a frequent phrase
-    linked[:-1] = (pieces[1:] == pieces[:-1]) & frequent[1:] & frequent[:-1]
-    if pairs_known:
-        at = np.flatnonzero(linked)
-        pairs, of = np.unique(words[at] << 32 | words[at + 1], return_inverse=True)
-        linked[at] = pairs_known.holds(lang, (names[p >> 32] + b" " + names[p & 0xFFFFFFFF] for p in pairs.tolist()))[of]
-    texts = pa.array(names, pa.binary()).cast(pa.string())
-    parts = np.fromiter((hash_part(w) for w in names), np.int64, len(names)) if hot or not lengths[0] else None
-    is_hot = np.fromiter(((lang, w) in hot for w in names), bool, len(names))
-
-    first = np.flatnonzero(starts < counted)
-    node, prefixes = np.zeros(len(first), np.int64), [b""]
+    counted = np.searchsorted(starts, counted)
+    pieces = np.append(pieces, [-1] * LONGEST)
+    texts = pa.concat_arrays([pa.array([b""]), pa.array(names, pa.binary())])
+    parts = np.fromiter((xxhash.xxh32_intdigest(w) % PARTS for w in (b"", *names)), np.int64)
+    parts[0] = 0  # the count of the prefix itself stays together
+
+    first, node, phrases = np.arange(len(words)), np.zeros(len(words), np.int64), [b""]
     for length in range(lengths[-1] + 1):
+        # One word more can only be frequent where the phrases from here and from the next word may be.
+        alive = np.zeros(len(words) + 1, bool)
+        alive[first] = alive[-1] = True
+        grows = (pieces[first + length] == pieces[first]) & alive[first + 1]
         if length in lengths:
-            # Number 0 stands for the empty word, which counts every occurrence of the prefix.
-            last = first + length - 1
-            goes_on = linked[last] if length else np.ones(len(first), bool)
-            total = np.bincount(node, minlength=len(prefixes))
-            pairs, counts = np.unique(node[goes_on] << 32 | words[first[goes_on] + length] + 1, return_counts=True)
-            pairs = np.concatenate([np.arange(len(total)) << 32, pairs])
-            counts = np.concatenate([total, counts])
+            here = first < counted
+            total = np.bincount(node[here], minlength=len(phrases))
+            here &= grows
+            pairs, counts = np.unique(node[here] << 32 | words[first[here] + length] + 1, return_counts=True)
+            # Number 0 is the empty word, which counts every occurrence of the prefix.
+            occurring = np.flatnonzero(total)
+            pairs, counts = np.append(occurring << 32, pairs), np.append(total[occurring], counts)
             whose, following = pairs >> 32, pairs & 0xFFFFFFFF
-            split = is_hot[ends][whose] if length else np.ones(len(pairs), bool)
-            part = np.where(split & (following > 0), parts[following - 1], 0) if parts is not None else np.zeros(len(pairs), np.int64)
-            order = np.argsort(whose * PARTS + part, kind="stable")
-            key = (whose * PARTS + part)[order]
+            split = np.fromiter((not p or (lang, p) in hot for p in phrases), bool, len(phrases))
+            key = whose * PARTS + np.where(split[whose], parts[following], 0)
+            order = np.argsort(key, kind="stable")
+            key = key[order]
             edges = np.flatnonzero(np.diff(key, prepend=-1))
             offsets = pa.array(np.append(edges, len(key)).astype(np.int32))
-            nexts = pa.concat_arrays([pa.array([""]), texts]).take(pa.array(following[order]))
+            nexts = pc.binary_join(pa.ListArray.from_arrays(offsets, texts.take(pa.array(following[order]))), b" ")
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(edges), pa.string()),
-                 pa.array([prefixes[i] for i in (key[edges] // PARTS).tolist()], pa.binary()).cast(pa.string()),
-                 pa.array((key[edges] % PARTS).astype(np.int32)), pa.ListArray.from_arrays(offsets, nexts),
-                 pa.ListArray.from_arrays(offsets, pa.array(counts[order]))],
+                 pa.array(phrases, pa.binary()).take(pa.array(key[edges] // PARTS)).cast(pa.string()),
+                 pa.array((key[edges] % PARTS).astype(np.int32)), nexts.cast(pa.string()),
+                 pa.ListArray.from_arrays(offsets, pa.array(counts[order].astype(np.int32)))],
                 ["lang", "prefix", "part", "nexts", "counts"])
-        if length == lengths[-1]:
+        if length == lengths[-1] or not grows.any():
             return
-        # Prefixes grow by one word where that can still be frequent.
-        grows = linked[first + length - 1] if length else frequent[first]
         first, node = first[grows], node[grows]
         grown, node = np.unique(node << 32 | words[first + length], return_inverse=True)
-        ends = grown & 0xFFFFFFFF
-        prefixes = [(prefixes[g >> 32] + b" " if length else b"") + names[g & 0xFFFFFFFF] for g in grown.tolist()]
-        if not len(first):
-            return
-
-
-def hash_part(word: bytes) -> int:
-    """Which part of a split stripe a next word belongs to."""
-    return xxhash.xxh32_intdigest(word) % PARTS
+        phrases = ([phrases[g >> 32] + b" " + names[g & 0xFFFFFFFF] for g in grown.tolist()] if length else
+                   [names[g] for g in grown.tolist()])
+        if length < len(known):
+            kept = known[length].holds(lang, phrases)[node]
+            first, node = first[kept], node[kept]
 
 
-def merged_stripes(docs: DataFrame, lengths: range, least: int, words_known: FrequentPhrases | None = None,
-                   pairs_known: FrequentPhrases | None = None, hot: frozenset = frozenset()) -> DataFrame:
+def merged_stripes(docs: DataFrame, lengths: range, least: int, known: list[FrequentPhrases],
+                   hot: Set[tuple[str, bytes]] = frozenset()) -> DataFrame:
     """``lang, prefix, next, f`` from the stripes of all texts, for prefixes of so many words: counts from ``least`` on.
 
     Spark deals stripes out by prefix and adds them up word by word where they arrive.
     """
     def build(batches):
         for lang, data, counted in _blocks(batches):
-            yield from _stripes(lang, data, counted, lengths, words_known, pairs_known, hot)
+            yield from _stripes(lang, data, counted, lengths, known, hot)
 
     stripes = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(build, _STRIPES)
-    entries = (stripes.repartition("lang", "prefix", "part")
-               .select("lang", "prefix", "part", F.explode(F.arrays_zip("nexts", "counts")).alias("entry")))
-    return (entries.groupBy("lang", "prefix", "part", F.col("entry.nexts").alias("next"))
+    entries = stripes.repartition("lang", "prefix", "part").select(
+        "lang", "prefix", "part", F.explode(F.arrays_zip(F.split("nexts", " ").alias("next"), "counts")).alias("entry"))
+    return (entries.groupBy("lang", "prefix", "part", F.col("entry.next").alias("next"))
             .agg(F.sum("entry.counts").alias("f")).where(F.col("f") >= least).drop("part"))
 
 
@@ -199,16 +195,17 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
     often ``prefix`` occurs, and with both empty, the number of words. Reads ``lang`` and ``text`` of whole texts:
     null texts are empty, a null language is ``und``.
     """
-    grown = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-    words = materialize(merged_stripes(docs, range(0, 1), least), "stripes")
-    single = frequent_phrases(words.where("next != ''").select("lang", grown.alias("phrase")))
-    totals = words.where("next = ''").select("lang", F.col("f").alias("n"))
-    hot = frozenset((r.lang, r.next.encode()) for r in words.where("next != ''").join(totals, "lang")
-                    .where(F.col("f") > F.col("n") * HOT_SHARE).select("lang", "next").toLocalIterator())
-    pairs = materialize(merged_stripes(docs, range(1, 2), least, single, None, hot), "stripes")
-    double = frequent_phrases(pairs.where("next != ''").select("lang", grown.alias("phrase")))
-    longer = materialize(merged_stripes(docs, range(2, LONGEST), least, single, double, hot), "stripes")
-    return words.unionByName(pairs).unionByName(longer)
+    known, hot, tables = [], set(), []
+    for lengths in (range(0, 1), range(1, 2), range(2, 3), range(3, LONGEST)):
+        tables.append(materialize(merged_stripes(docs, lengths, least, known, hot), "stripes"))
+        if lengths[-1] < LONGEST - 1:
+            phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
+            phrases = tables[-1].where("next != ''").select("lang", phrase.alias("phrase"), "f")
+            known.append(frequent_phrases(phrases))
+            totals = tables[0].where("prefix = '' and next = ''").select("lang", F.col("f").alias("n"))
+            hot |= {(r.lang, r.phrase.encode()) for r in phrases.join(totals, "lang").where(F.col("f") > F.col("n") * HOT_SHARE)
+                    .select("lang", "phrase").toLocalIterator()}
+    return reduce(DataFrame.unionByName, tables)
 
 
 def mine_collocations(docs: DataFrame, least: int = 100, subsumed_percent: int = 100) -> DataFrame:
