@@ -14,15 +14,16 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfill.llm.text_features import plain_words, python_rows
+from fieldfill.llm.text_features import free_name, plain_words, python_rows
 from fieldfill.sources.workspace import materialize
 
 WINDOW = 10
-# Characters of benchmark text that one hash set covers.
-BLOCK_CHARS = 20_000_000
+# Characters of benchmark text that one hash set covers; it takes about 120 bytes for each in every worker.
+BLOCK_CHARS = 2_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -148,8 +149,15 @@ def _merge(*blocks: pa.Array) -> pa.Array:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without any benchmark passage, with their columns as they were."""
-    found = find_passages(docs.select("text", F.struct("*").alias("doc")), benchmark, window)
-    return found.where(F.size("passages.runs") == 0).select("doc.*")
+    def hits(search):
+        return F.arrow_udf(lambda texts: pc.list_value_length(search(texts).field("runs")), "int").asNondeterministic()("text")
+
+    name = free_name(docs)
+    for number, block in enumerate(_blocks(benchmark, BLOCK_CHARS)):
+        if number:  # one hash set at a time
+            docs = materialize(docs, "documents")
+        docs = docs.withColumn(name, hits(_searcher(block, window))).where(F.col(name) == 0).drop(name)
+    return docs
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
+from collections.abc import Iterable
 from html import unescape
 
 import pyarrow as pa
@@ -34,6 +36,8 @@ IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript
 FOREIGN, HTML_AGAIN = frozenset(("svg", "math")), frozenset(("foreignobject", "desc", "title"))
 # Tables within tables that keep their columns.
 DEEPEST = 20
+# Width of a cell beyond which it doesn't widen its column, and columns that cells may span, as in browsers.
+WIDEST, SPANNED = 100, 1000
 # What an opening tag closes first, and the elements beyond which it doesn't look.
 _LIST, _TABLE = frozenset(("ul", "ol", "menu", "dir")), frozenset(("table",))
 IMPLIED_END = {
@@ -80,21 +84,29 @@ def parse(html: str) -> Node:
     """Build the tree of a page. Any text is accepted: stray end tags are ignored, open elements end with the page."""
     root = Node("html")
     stack, at = [root], 0
+    opened: dict[str, list[int]] = {}  # where in the stack the open elements of each name are
+
+    def innermost(tags: Iterable[str]) -> int:
+        return max((opened[t][-1] for t in tags if opened.get(t)), default=0)
+
+    def enter(node: Node) -> None:
+        opened.setdefault(node.tag, []).append(len(stack))
+        stack.append(node)
+
+    def leave(depth: int) -> None:
+        while len(stack) > depth:
+            opened[stack.pop().tag].pop()
 
     def close(tags: frozenset, beyond: frozenset) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in beyond:
-                return
-            if stack[depth].tag in tags:
-                cut = depth
-                while cut > 1 and stack[cut - 1].tag in tags:
-                    cut -= 1
-                del stack[cut:]
-                return
+        depth = innermost(tags)
+        if depth > innermost(beyond):
+            while depth > 1 and stack[depth - 1].tag in tags:
+                depth -= 1
+            leave(depth)
 
     def write(text: str) -> None:
         if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
-            stack.pop()
+            leave(len(stack) - 1)
         stack[-1].children.append(unescape(text))
 
     while found := _MARKUP.search(html, at):
@@ -105,15 +117,12 @@ def parse(html: str) -> Node:
             continue
         tag = found[2].lower()
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
-                if stack[depth].tag == "table":
-                    break
+            depth = innermost((tag,))
+            if depth and depth >= innermost(("table",)):
+                leave(depth)
             continue
         if stack[-1].tag == "head" and tag not in IN_HEAD:
-            stack.pop()
+            leave(len(stack) - 1)
         if tag in ENDS_PARAGRAPH:
             close(frozenset(("p",)), frozenset(("table", "td", "th", "li", "div", "article", "section")))
         if tag in IMPLIED_END:
@@ -123,7 +132,7 @@ def parse(html: str) -> Node:
         if tag in ("td", "th") and stack[-1].tag in _ROW_GROUPS:
             row = Node("tr")
             stack[-1].children.append(row)
-            stack.append(row)
+            enter(row)
         foreign = tag in FOREIGN or stack[-1].foreign and stack[-1].tag not in HTML_AGAIN
         node = Node(tag, {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(found[3])}
                     if found[3].strip("/ \n\t") else None, foreign)
@@ -136,7 +145,7 @@ def parse(html: str) -> Node:
             node.children.append(unescape(text) if tag in ("textarea", "title") else text)
             at = end.end() if end else len(html)
         elif tag not in VOID:
-            stack.append(node)
+            enter(node)
     if at < len(html):
         write(html[at:])
     return root
@@ -215,27 +224,63 @@ def _outside_cells(table: Node) -> Node:
     return found
 
 
+def _span(cell: Node, name: str, most: int) -> int:
+    """A cell's columns or rows: one, unless its attribute says otherwise."""
+    number = cell.attributes.get(name, "").strip()
+    return min(most, max(1, int(number))) if number.isdecimal() and len(number) < 9 else 1
+
+
+def _placed(rows: list[list[Node]]) -> Iterable[list[tuple[int, int, Node]]]:
+    """(first column, columns, cell) for each row; cells pass over the columns that cells from above reach down to."""
+    reaching: dict[int, int] = {}  # rows left, by column
+    for number, row in enumerate(rows):
+        column, placed, below = 0, [], {c: n - 1 for c, n in reaching.items() if n > 1}
+        for cell in row:
+            while column in reaching:
+                column += 1
+            columns = _span(cell, "colspan", SPANNED)
+            down = _span(cell, "rowspan", len(rows) - number) - 1
+            placed.append((column, columns, cell))
+            if down:
+                below.update(dict.fromkeys(range(column, min(column + columns, SPANNED)), down))
+            column += columns
+        reaching = below
+        yield placed
+
+
 def _aligned(table: Node, depth: int) -> str:
-    """A table with its cells in columns; a cell of several lines makes its row as high, and spans take their columns."""
-    rows = [[(render(cell, depth + 1).split("\n"), max(1, int(s) if (s := cell.attributes.get("colspan", "1")).isdecimal()
-                                            and len(s) < 4 else 1)) for cell in row] for row in _rows(table)]
+    """A table with its cells in columns; a cell of several lines makes its row as high, and spans take their columns.
+
+    A line never takes much more room than the cells and columns it has: very wide cells leave their column as it is, and columns
+    without text take no room.
+    """
+    rows = [[(column, span, render(cell, depth + 1).split("\n")) for column, span, cell in row] for row in _placed(_rows(table))]
     widths: dict[int, int] = {}
     for row in rows:
-        column = 0
-        for lines, span in row:
+        for column, span, lines in row:
             if span == 1:
-                widths[column] = max(widths.get(column, 0), *map(_width, lines))
-            column += span
+                widths[column] = max(widths.get(column, 0), *(w for w in map(_width, lines) if w <= WIDEST), 0)
+    edges, total = {}, 0  # where each column begins
+    for column in sorted(widths):
+        edges[column] = total
+        total += widths[column] + 2
+    columns = sorted(edges)
+
+    def edge(column: int) -> int:
+        at = bisect_left(columns, column)
+        return edges[columns[at]] if at < len(columns) else total
+
     out = []
     for row in rows:
-        for number in range(max(len(lines) for lines, _ in row)):
-            column, line = 0, ""
-            for lines, span in row:
-                room = sum(widths.get(c, 0) for c in range(column, column + span)) + 2 * (span - 1)
-                text = lines[number] if number < len(lines) else ""
-                line += text + " " * (max(0, room - _width(text)) + 2)
-                column += span
-            out.append(line.rstrip())
+        for number in range(max(len(lines) for *_, lines in row)):
+            line, taken = [], 0
+            for column, _, lines in row:
+                if number < len(lines) and lines[number]:
+                    # After a cell that was too wide, the next one follows at two spaces.
+                    gap = max(edge(column) - taken, 2 if taken else 0)
+                    line += [" " * gap, lines[number]]
+                    taken += gap + _width(lines[number])
+            out.append("".join(line).rstrip())
     return "\n".join(out)
 
 

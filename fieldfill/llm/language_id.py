@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfill.llm.text_features import bounded_sample, character_buckets, is_held_out, python_rows
+from fieldfill.llm.text_features import bounded_sample, character_buckets, free_name, is_held_out, python_rows
 
 UNDETERMINED = "und"
 SIZES = (1, 2, 3)
@@ -156,13 +156,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Empty, null and letterless texts give ``und`` with score 0. Other columns
     pass unchanged; an earlier ``language`` column is replaced.
     """
+    return docs.withColumn("language", _language(model))
+
+
+def _language(model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         found = [model.predict(t) for t in python_rows(texts)]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 
-    udf = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
-    return docs.withColumn("language", udf("text"))
+    return F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()("text")
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,5 +181,6 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
 
     The model learns from the documents' own non-null ``lang``. Texts without letters go.
     """
-    found = identify(docs.select("text", F.struct("*").alias("doc")), fit(docs))
-    return found.where((F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.score") >= least_score)).select("doc.*")
+    name = free_name(docs)
+    found = docs.withColumn(name, _language(fit(docs)))
+    return found.where((F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= least_score)).drop(name)

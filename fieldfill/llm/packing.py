@@ -16,11 +16,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from tokenizers import Tokenizer
 
 from fieldfill.llm.text_features import python_rows
 from fieldfill.sources.workspace import materialize
@@ -31,6 +33,9 @@ END_ID = 2
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+_LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}")
+
+
 def load_encoding(path: str) -> tiktoken.Encoding:
     """Read a byte-level vocabulary of ranked tokens, and its added tokens from the ``.json`` file of the same name."""
     with open(path, "rb") as lines:
@@ -40,6 +45,31 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+class Encoder:
+    """Turns texts into the ids of a vocabulary, with its added tokens.
+
+    The fast encoder gives up on very long white space; such stretches go to the vocabulary's own tokenizer.
+    """
+
+    def __init__(self, vocabulary: str):
+        self._fast = load_encoding(vocabulary)
+        self._own = Tokenizer.from_file(os.path.splitext(vocabulary)[0] + ".json")
+
+    def ids(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            # The last space belongs to the word behind it, if there is one.
+            end = space.end()
+            if end < len(text) and not text.startswith(tuple(self._fast.special_tokens_set), end):
+                end -= 1
+            parts += [self._plain(text[at:space.start()]), self._own.encode(text[space.start():end], add_special_tokens=False).ids]
+            at = end
+        return np.concatenate([*parts, self._plain(text[at:])]).astype(np.uint32)
+
+    def _plain(self, text: str) -> list[int]:
+        return self._fast.encode(text, allowed_special="all")
+
+
 def fullest(counts: dict[int, int], capacity: int) -> list[int]:
     """The lengths, largest first, whose sum is the largest not above ``capacity``.
 
@@ -95,16 +125,16 @@ def plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[
 def tokenize(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """``doc_id, piece, start, length, ids`` of every document: its token ids and ``end_id``, cut where too long.
 
-    Names of added tokens in a text become those tokens. All pieces but the first hold ``capacity`` tokens. A null text counts as empty. ``lane`` and
-    ``rank`` number the pieces of each length within a task.
+    Names of added tokens in a text become those tokens. All pieces but the first hold ``capacity`` tokens.
+    A null text counts as empty. ``lane`` and ``rank`` number the pieces of each length within a task.
     """
     def cut(batches):
-        encoding, lane, ranks = load_encoding(vocabulary), TaskContext.get().partitionId(), Counter()
+        encoder, lane, ranks = Encoder(vocabulary), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for start in range(0, batch.num_rows, 128):
                 rows = []
                 for doc_id, text in python_rows(*batch.slice(start, 128).columns):
-                    ids = np.append(np.array(encoding.encode(text or "", allowed_special="all"), np.uint32), np.uint32(end_id))
+                    ids = np.append(encoder.ids(text or ""), np.uint32(end_id))
                     at = 0
                     for piece in range(-(-len(ids) // capacity)):
                         length = capacity if piece else (len(ids) - 1) % capacity + 1

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfill.llm.text_features import python_rows
+from fieldfill.llm.text_features import free_name, python_rows
 
 KINDS = ("assign", "access", "hex", "novel")
 # Letters in the keyword match in either case, ASCII only.
@@ -26,7 +27,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # Words that make a nearby string sensitive.
 _SENSITIVE = re.compile(
     r"(?ai)passw|passphrase|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|authorization")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST = 16
+_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST)
 # How far before a token its sensitive word may stand, and how much text around it counts as context.
 REACH = 48
 CONTEXT = 200
@@ -80,9 +82,9 @@ def novel_spans(text: str, meter: NoveltyMeter, threshold: float = NOVELTY) -> l
     """(start, end, "novel") of incompressible tokens shortly after a sensitive word."""
     spans, done = [], 0
     for word in _SENSITIVE.finditer(text):
-        for m in _TOKEN.finditer(text, max(done, word.end())):
-            if m.start() > word.end() + REACH:
-                break
+        done, limit = max(done, word.end()), word.end() + REACH + LEAST
+        while start := _TOKEN.search(text, done, limit):  # not to the end of the text for every word
+            m = _TOKEN.match(text, start.start())
             done = m.end()
             before, after = text[max(0, m.start() - CONTEXT):m.start()], text[m.end():m.end() + CONTEXT]
             least = threshold * HEX_SHARE if _HEX_DIGITS.fullmatch(m.group()) else threshold
@@ -91,54 +93,62 @@ def novel_spans(text: str, meter: NoveltyMeter, threshold: float = NOVELTY) -> l
     return spans
 
 
+def _scanner(threshold: float, dictionary: str) -> Callable[[str | None], list[tuple[int, int, str]]]:
+    """Finds all spans of a text, by start and then kind. Each worker makes its compressor once."""
+    made = []
+
+    def scan(text: str | None) -> list[tuple[int, int, str]]:
+        if not made:
+            made.append(NoveltyMeter(dictionary))
+        spans = pattern_spans(text) + novel_spans(text, made[0], threshold) if text else []
+        return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
+
+    return scan
+
+
 def find_secrets(docs: DataFrame, threshold: float = NOVELTY, dictionary: str = DICTIONARY) -> DataFrame:
     """``docs`` with a column ``secrets``: an array of (start, end, kind), by start and then kind.
 
     Positions are code points, the end exclusive; spans of different kinds may overlap. Null and
     empty texts give an empty array. Other columns pass unchanged; an earlier ``secrets`` column is replaced.
     """
-    made = []
+    scan = _scanner(threshold, dictionary)
 
-    def scan(texts: pa.Array) -> pa.Array:
-        if not made:
-            made.append(NoveltyMeter(dictionary))
-        rows = []
-        for text in python_rows(texts):
-            spans = pattern_spans(text) + novel_spans(text, made[0], threshold) if text else []
-            spans.sort(key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
-            rows.append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
-        return pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])))
-
-    udf = F.arrow_udf(scan, "array<struct<start:long,end:long,kind:string>>").asNondeterministic()
+    def spans(texts: pa.Array) -> pa.Array:
+        return pa.array([[{"start": a, "end": b, "kind": k} for a, b, k in scan(text)] for text in python_rows(texts)],
+                        pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])))
+
+    udf = F.arrow_udf(spans, "array<struct<start:long,end:long,kind:string>>").asNondeterministic()
     return docs.withColumn("secrets", udf("text"))
 
 
+def masked(text: str, spans: list[tuple[int, int, str]], mask: str) -> str:
+    """The text with its spans replaced; those that overlap become one mask."""
+    parts, end = [], 0
+    for start, stop, _ in spans:
+        if start >= end:
+            parts += [text[end:start], mask]
+        end = max(end, stop)
+    return "".join(parts) + text[end:]
+
+
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """The documents with every secret in ``text`` replaced by ``mask``, and ``n_chars`` brought up to date.
 
     Overlapping secrets become one mask. All documents stay; those without secrets are unchanged.
     """
-    def cut(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        rows = []
-        for text, spans in python_rows(texts, secrets):
-            if spans:
-                parts, end = [], 0
-                for s in spans:
-                    if s["start"] >= end:
-                        parts += [text[end:s["start"]], mask]
-                    end = max(end, s["end"])
-                text = "".join(parts) + text[end:]
-            rows.append(text)
-        return pa.array(rows, pa.string())
-
-    found = find_secrets(docs.select("text", F.struct("*").alias("doc")))
-    masked = found.withColumn("text", F.when(F.size("secrets") > 0, F.arrow_udf(cut, "string")("text", "secrets"))
-                              .otherwise(F.col("text")))
-    now = {"text": F.col("text"),
-           "n_chars": F.when(F.size("secrets") > 0, F.char_length("text")).otherwise(F.col("doc.n_chars"))
-           if "n_chars" in docs.columns else None}
-    return masked.select(*[now.get(c, F.col(f"doc.`{c}`")).cast(docs.schema[c].dataType).alias(c)
-                           for c in docs.columns])
+    scan = _scanner(NOVELTY, DICTIONARY)
+
+    def changed(texts: pa.Array) -> pa.Array:
+        # Only changed texts come back from Python.
+        return pa.array([masked(text, spans, mask) if (spans := scan(text)) else None for text in python_rows(texts)], pa.string())
+
+    name = free_name(docs)
+    found = docs.withColumn(name, F.arrow_udf(changed, "string").asNondeterministic()("text"))
+    now = {"text": F.coalesce(name, "text")}
+    if "n_chars" in docs.columns:
+        now["n_chars"] = F.coalesce(F.char_length(name), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return found.withColumns(now).drop(name)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

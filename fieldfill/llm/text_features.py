@@ -125,6 +125,11 @@ def character_buckets(text: str, sizes: tuple[int, ...], bits: int) -> Iterator[
                 yield (hashed[:windows] * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits)
 
 
+def free_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't have, for a column that is soon dropped again."""
+    return "_" + max(docs.columns, key=len, default="")
+
+
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """One document in five, chosen by a checksum of its id; rows without an id are held out too."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
