@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fieldfill.operators.cascade import (
     CascadeSpec, FittedCascades, Level, fit_cascade, fit_cascades, hit_columns, predict, predict_many, probe, resolve)
 from fieldfill.operators.evaluation import is_right, outcome_counts, ratio
+from fieldfill.operators.resampling import gain_intervals
 from fieldfill.plans import sales_specs as S
 from fieldfill.plans.sales import sales_splits, score
 from fieldfill.sources.workspace import materialize, output_path
@@ -264,6 +265,13 @@ FIRST_DESIGNS = (
 )
 
 
+def design_outcomes(train: DataFrame, test: DataFrame, designs: dict[str, Sequence[CascadeSpec]]) -> DataFrame:
+    """Counts of actual values and predictions per customer and ``target``, which reads ``design/target``."""
+    specs = [replace(s, name=f"{name}/{s.target}") for name, group in designs.items() for s in group]
+    scored = predict_many(test, FittedCascades.of(fit_cascades(train, specs)), specs, keys=(S.SOLD,))
+    return outcome_counts(scored, by=("target", S.SOLD))
+
+
 def compare_designs(train: DataFrame, test: DataFrame, designs: dict[str, Sequence[CascadeSpec]],
                     base: str) -> DataFrame:
     """Accuracy of cascades with different keys for the same targets, on all rows, seen and new customers.
@@ -271,9 +279,7 @@ def compare_designs(train: DataFrame, test: DataFrame, designs: dict[str, Sequen
     ``designs`` maps a name to one cascade per target; ``delta`` compares with the design named ``base``. All
     designs are fitted in one plan. Outcomes are counted per customer before they meet the list of seen customers.
     """
-    specs = [replace(s, name=f"{name}/{s.target}") for name, group in designs.items() for s in group]
-    scored = predict_many(test, FittedCascades.of(fit_cascades(train, specs)), specs, keys=(S.SOLD,))
-    counts = outcome_counts(scored, by=("target", S.SOLD))
+    counts = design_outcomes(train, test, designs)
     seen = train.select(S.SOLD).distinct().withColumn("_seen", F.lit(True))
     right = F.when(is_right(), F.col("_n")).otherwise(0)
     known = F.col("_seen").isNotNull()
@@ -297,6 +303,18 @@ def compare_cascade_designs(spark: SparkSession, data_dir: str) -> DataFrame:
                            base="first")
 
 
+def accuracy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the present lookup keys beat the first ones, and how far that depends on which customers ordered."""
+    train, test = sales_splits(spark, data_dir, materialized=True)
+    counts = design_outcomes(train, test, {"first": FIRST_DESIGNS, "current": (S.sales_group, S.shipping_condition)})
+    design, right = F.split_part("target", F.lit("/"), F.lit(1)), F.when(is_right(), F.col("_n")).otherwise(0)
+    per_customer = counts.groupBy(F.split_part("target", F.lit("/"), F.lit(2)).alias("name"), S.SOLD).agg(
+        F.sum(F.when(design == "current", right).otherwise(-right)).alias("gained"),
+        F.sum(F.when(design == "current", F.col("_n")).otherwise(0)).alias("rows"))
+    found = gain_intervals(materialize(per_customer, "gains"), S.SOLD)
+    return found.select(F.col("name").alias("target"), F.col("groups").alias("customers"), "delta", "lower", "upper")
+
+
 START_CASCADE = CascadeSpec(S.PAYMENT_TERMS, (Level((S.SOLD,)), Level((S.ORG,))))
 # Cascades proposed for payment terms. The items have no region column, so that proposal fails.
 PROPOSED_CASCADES = (

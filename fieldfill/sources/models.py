@@ -8,8 +8,10 @@ plus a small table of the specs that produced it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +104,12 @@ def is_json_object(content: Column) -> Column:
                       & F.try_element_at(member, F.lit("document")).isNotNull(), F.lit(False))
 
 
+def _object_members(contents: pa.Array) -> pa.Array:
+    """Names of the members of each JSON object whose value is an object; a name that occurs twice has its last value."""
+    return pa.array([[name for name, value in json.loads(text, strict=False).items() if isinstance(value, dict)]
+                     for text in contents.to_pylist()], pa.list_(pa.string()))
+
+
 def import_legacy_lookups(docs: DataFrame, path_col: str = "path",
                           content_col: str = "content") -> tuple[DataFrame, DataFrame]:
     """Lookup files as model rows, plus a quarantine of documents that are not JSON objects.
@@ -109,19 +117,21 @@ def import_legacy_lookups(docs: DataFrame, path_col: str = "path",
     Each object-valued member of a document is a level named by the member;
     every entry becomes a row whose key is the entry name split on '|'. A text
     ``mode`` or ``global_mode`` member becomes the 'default' row with an empty
-    key; where a document has both, ``mode`` counts. Parsing is a built-in JSON function
-    applied per row; documents are never gathered on the driver.
+    key; where a document has both, ``mode`` counts. Of members or entries with one name the last
+    counts, as in any JSON object. Documents are parsed row by row and never gathered on the driver.
     """
     members = F.from_json(F.col(content_col), "map<string,string>")
     parsed = docs.select(F.col(path_col).alias("path"), F.col(content_col).alias("content"),
                          members.alias("members"))
     is_object = is_json_object(F.col("content"))
     quarantine = parsed.where(~is_object).select("path", "content")
-    good = parsed.where(is_object).select("path", F.explode("members").alias("member", "text"))
-    looks_object = F.ltrim(F.col("text")).startswith("{")
-    entries_map = F.from_json(F.col("text"), "map<string,string>")
-    levels = (good.where(looks_object & entries_map.isNotNull())
-              .select("path", F.col("member").alias("level"), F.explode(entries_map).alias("name", "value"))
+    # The built-in reader keeps the texts of values, but not which of them were objects.
+    objects = F.arrow_udf(_object_members, "array<string>")
+    good = (parsed.where(is_object).withColumn("objects", objects("content"))
+            .select("path", "objects", F.reverse(F.map_keys("members")).alias("names"), F.posexplode("members").alias("at", "level", "text"))
+            .where(F.array_contains("objects", F.col("level")) & (F.array_position("names", F.col("level")) == F.size("names") - F.col("at"))))
+    levels = (good.select("path", "level", F.posexplode(F.from_json("text", "map<string,string>")).alias("at", "name", "value"))
+              .groupBy("path", "level", "name").agg(F.max_by("value", "at").alias("value"))
               .select("path", "level", F.split(F.col("name"), r"\|", -1).alias("key"), "value"))
     # A variant keeps the JSON type, which tells text from numbers and arrays.
     typed = parsed.where(is_object).select("path", F.from_json(

@@ -53,12 +53,17 @@ def test_legacy_lookup_import_and_quarantine(spark):
         ("i.json", '{"mode": "M"}]'),
         ("j.json", "{'mode': 'M'}"),
         ("k.json", '{"mode": "M"}, {"mode": "M"}'),
+        # A text that looks like an object is no level, and of entries with one name the last counts.
+        ("m.json", '{"note": "{\\"a\\": \\"b\\"}", "L": {"x": "lost"}, "L": {"k": "1", "j": "2", "k": null}}'),
+        ("n.json", '{"L": {"k": "1", "k": "2"}, "list": [{"a": "b"}]}'),
     ], "path string, content string")
     rows, quarantine = import_legacy_lookups(docs)
     got = {(r.path, r.level, tuple(r.key), r.value) for r in rows.collect()}
     assert got == {("a.json", "LOOKUP1", ("S1", "P1"), "X"), ("a.json", "LOOKUP1", ("", "P2"), ""),
                    ("a.json", "default", (), "X"), ("b.json", "L0_direct", ("7",), "3"),
-                   ("e.json", "default", (), "G"), ("f.json", "default", (), "M")}
+                   ("e.json", "default", (), "G"), ("f.json", "default", (), "M"),
+                   ("m.json", "L", ("k",), None), ("m.json", "L", ("j",), "2"), ("n.json", "L", ("k",), "2")}
+    assert rows.count() == len(got)
     assert sorted(r.path[0] for r in quarantine.collect()) == ["c", "d", "g", "h", "i", "j", "k"]
 
 
