@@ -58,11 +58,14 @@ _ERROR_SCHEMA = T.StructType([
 def run_sql(spark: SparkSession, query: str) -> DataFrame:
     """Run a Spark SQL query over the named tables.
 
-    Analysis errors come back as a one-row ``(error, query)`` frame rather
-    than an exception, so a batch of exploratory queries can continue.
+    Errors come back as a one-row ``(error, query)`` frame rather than an exception, so a
+    batch of exploratory queries can continue. To find those that only show while it runs, the query
+    runs at once; its result is kept in Spark's cache until ``unpersist()``.
     """
     try:
-        return spark.sql(query)
+        result = spark.sql(query).persist()
+        result.count()
+        return result
     except PySparkException as exc:
         return spark.createDataFrame([(str(exc), query)], _ERROR_SCHEMA)
 

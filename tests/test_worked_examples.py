@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pandas as pd
 import pytest
 
 from fieldfill.operators.cascade import CascadeSpec, FittedCascades, Level, fit_cascades, predict_many
@@ -151,6 +152,48 @@ def test_searches(spark, search):
         (3, "document_type", 1.0, "accepted")]
 
 
+def test_improve_cascade_accepts_an_edit(spark, tmp_path):
+    """Type T1 of customer A used to mean X, and now means Y like the rest: without the first level all are right."""
+    folder = write_items(spark, tmp_path, [
+        (count, when, "A", doc_type, {S.PAYMENT_TERMS: v})
+        for count, when, doc_type, v in ((3, FIT, "T1", "X"), (4, FIT, "T2", "Y"), (2, VALIDATE, "T1", "Y"), (2, VALIDATE, "T2", "Y"))])
+    start, improved = [(r.round, r.levels, r.val_accuracy) for r in tuning.improve_cascade(spark, folder).collect()]
+    assert start[::2] == (0, 0.5) and len(start[1]) == 4
+    assert improved == (1, start[1][1:], 1.0)
+
+
+def test_author_categories_of_all_three_levels(spark, tmp_path):
+    """Author 1 wrote before the cutoff, 2 only without a category but beside 1, and 3 and 4 later or never."""
+    cutoff, before, after = dt.datetime(2021, 1, 1), dt.datetime(2020, 5, 1), dt.datetime(2021, 5, 1)
+    tables_of = {
+        "categories": ([(70, 7, "seven"), (80, 8, "eight")], "Category_ID long, Category int, Category_Name string"),
+        "papers": ([(1, before, 70, "a"), (2, before, None, "b"), (3, after, 80, "c"), (4, before, 80, "d"), (5, before, 80, "e")],
+                   "Paper_ID long, Submission_Date timestamp_ntz, Primary_Category_ID long, Title string"),
+        "paper_authors": ([(1, 1), (2, 1), (2, 2), (3, 3), (3, 1), (4, 9), (5, 9)], "Paper_ID long, Author_ID long"),
+        "author_tasks": ([(a, cutoff, 7) for a in (1, 2, 3, 4)], "Author_ID long, date timestamp_ntz, Category int"),
+    }
+    for name, (rows, schema) in tables_of.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    cold = {r.Author_ID: r.has_coauthor for r in papers.cold_start_entities(spark, str(tmp_path)).collect()}
+    assert cold == {2: True, 3: False, 4: False}
+    got = {r.Author_ID: (r.prediction, r.hit_level) for r in papers.predict_author_category(spark, str(tmp_path)).collect()}
+    # Before the cutoff there is one authorship in category 7 and two in 8.
+    assert got == {1: (7, 1), 2: (7, 2), 3: (8, 3), 4: (8, 3)}
+
+
+def test_named_tables_and_queries(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "three"))
+    spark.range(5).write.parquet(str(tmp_path / "five"))
+    tables.load_parquet(spark, "numbers", str(tmp_path / "three"))
+    tables.load_parquet(spark, "numbers", str(tmp_path / "five"))
+    assert tables.run_sql(spark, "SELECT count(*) FROM numbers").first()[0] == 5
+    tables.register_tables(spark, {"numbers": spark.range(2), "names": pd.DataFrame({"name": ["x"]})})
+    assert tables.run_sql(spark, "SELECT count(*), max(name) FROM numbers, names").first() == (2, "x")
+    for wrong in ("SELECT missing FROM numbers", "SELECT raise_error('late') FROM numbers"):
+        failed = tables.run_sql(spark, wrong)
+        assert failed.columns == ["error", "query"] and failed.first().query == wrong
+
+
 def test_candidates_after_a_good_one_are_skipped(spark, search):
     rows = spark.read.parquet(f"{search}/order_items.parquet")
     chosen, log = tuning.try_candidates(rows, rows, tuning.START_CASCADE,
