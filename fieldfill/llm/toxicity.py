@@ -27,15 +27,14 @@ class FactorizationMachine:
     vectors: np.ndarray
     bias: float
 
-    def known(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of those terms of a text that the model knows, each once, and their shares.
+    def known(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of those terms of a text that the model knows, and their shares.
 
         Shares grow with the logarithm of a term's count; their squares add up to 1, so long texts don't
         outweigh short ones.
         """
         if not len(self.terms) or not len(terms):
             return np.zeros(0, np.int64), np.zeros(0)
-        terms, counts = np.unique(terms, return_counts=True)
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         found = self.terms[at] == terms
         at, x = at[found], np.log1p(counts[found])
@@ -43,13 +42,13 @@ class FactorizationMachine:
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic; without known terms, the share of toxic examples decides."""
-        at, x = self.known(terms_of(text))
+        at, x = self.known(*terms_of(text))
         return _sigmoid(_raw(self.bias, self.weights[at] * x, self.vectors[at] * x[:, None]))
 
 
-def terms_of(text: str | None) -> np.ndarray:
-    """Hashes of all words of a text and of their first 4 to 9 bytes, repeats included."""
-    return np.concatenate(word_hashes(text, range(4, 10)))
+def terms_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a text and of their first 4 to 9 bytes, each once, and how often they occur."""
+    return np.unique(np.concatenate(word_hashes(text, range(4, 10))), return_counts=True)
 
 
 def _raw(bias: float, weights: np.ndarray, vectors: np.ndarray) -> float:
@@ -61,26 +60,26 @@ def _sigmoid(x: float) -> float:
     return float(1 / (1 + np.exp(-min(30.0, max(-30.0, x)))))
 
 
-def train(examples: list[tuple[np.ndarray, int]], *, factors: int = 4, epochs: int = 10, rate: float = 1.0,
-          decay: float = 1e-4, inertia: float = 30.0, seed: int = 0) -> FactorizationMachine:
+def train(examples: list[tuple[np.ndarray, np.ndarray, int]], *, factors: int = 4, epochs: int = 10, rate: float = 0.5,
+          decay: float = 1e-4, inertia: float = 3.0, seed: int = 0) -> FactorizationMachine:
     """Fit by stochastic gradient descent with a learning rate per coordinate.
 
-    An example is (term hashes of a text, 0 or 1). Both classes weigh the same in total. All
+    An example is (terms of a text, their counts, 0 or 1). Both classes weigh the same in total. All
     terms take part, since some tell only together; ``inertia`` is the squared gradient that each weight starts with,
     so that terms of few texts stay near 0. Without examples every score is about 0; with one class only, it is about
     that class.
     """
-    labels = np.array([y for _, y in examples], np.int64)
+    labels = np.array([y for *_, y in examples], np.int64)
     if len(set(labels.tolist())) < 2:
         return FactorizationMachine(np.zeros(0, np.uint32), np.zeros(0), np.zeros((0, factors)),
                                     30.0 if labels.any() else -30.0)
     toxic = labels.sum()
-    terms = np.unique(np.concatenate([np.unique(t) for t, _ in examples]))
+    terms = np.unique(np.concatenate([t for t, _, _ in examples]))
     random = np.random.default_rng(seed)
     model = FactorizationMachine(terms, np.zeros(len(terms)), random.normal(0, 0.1, (len(terms), factors)), 0.0)
     w, v = model.weights, model.vectors
     w_sum, v_sum, bias, bias_sum = np.full(w.shape, inertia), np.full(v.shape, inertia), 0.0, inertia
-    rows = [(*model.known(t), y) for t, y in examples]
+    rows = [(*model.known(t, n), y) for t, n, y in examples]
     for _ in range(epochs):
         for i in random.permutation(len(rows)):
             at, x, y = rows[i]
@@ -104,12 +103,13 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 4000) -> Factorizati
     last. Labels that are null or other than 0 and 1, and documents without text, are left out.
     """
     chosen = bounded_sample(labels.where("toxic in (0, 1)"), "doc_id", "toxic", fit_rows).dropDuplicates(["doc_id"])
-    hashed = F.arrow_udf(lambda texts: pa.array([terms_of(t).tobytes() for t in python_rows(texts)], pa.binary()),
-                         "binary")
+    # Each term goes to the driver once per text, with its count: a long text that repeats itself takes little room.
+    hashed = F.arrow_udf(lambda texts: pa.array([np.stack(terms_of(t)).astype(np.uint32).tobytes() for t in python_rows(texts)],
+                                                pa.binary()), "binary")
     rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "toxic", hashed("text").alias("terms")).collect())
     rows.sort(key=lambda r: (r.doc_id, r.terms))
-    return train([(np.frombuffer(r.terms, np.uint32), r.toxic) for r in rows])
+    return train([(*np.frombuffer(r.terms, np.uint32).reshape(2, -1), r.toxic) for r in rows])
 
 
 def with_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

@@ -59,7 +59,7 @@ def test_pairs_of_terms_count_beyond_single_terms():
     # Toxic only where both words meet: no sum of single weights separates these texts.
     rng = random.Random(3)
     both, one, other, none = "blorb them today", "blorb it today", "like them today", "like it today"
-    rows = [(toxicity.terms_of(t), y) for t, y in ((both, 1), (one, 0), (other, 0), (none, 1)) for _ in range(100)]
+    rows = [(*toxicity.terms_of(t), y) for t, y in ((both, 1), (one, 0), (other, 0), (none, 1)) for _ in range(100)]
     rng.shuffle(rows)
     model = toxicity.train(rows)
     assert model.score(both) > 0.5 > model.score(one)
@@ -70,7 +70,7 @@ def test_every_part_of_a_text_without_spaces_counts():
     # Made-up sentences for the test; only the last two characters tell them apart.
     rng = random.Random(4)
     start = lambda: "".join(rng.choice("今天气很好我们起去公园散步然后回家吃饭") for _ in range(30))
-    model = toxicity.train([(toxicity.terms_of(start() + end), y) for end, y in (("坏蛋", 1), ("朋友", 0)) for _ in range(100)])
+    model = toxicity.train([(*toxicity.terms_of(start() + end), y) for end, y in (("坏蛋", 1), ("朋友", 0)) for _ in range(100)])
     assert all(model.score(start() + "坏蛋" + start()) > 0.5 > model.score(start() + "朋友" + start()) for _ in range(20))
     same = start()
     assert set(importance.ngram_buckets(same + "坏蛋")) - set(importance.ngram_buckets(same + "朋友"))
