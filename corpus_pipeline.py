@@ -6,32 +6,55 @@ on, with their columns; the last returns the pieces of the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldfill.llm import decontamination, language_id, packing, secret_scan, simhash
 from fieldfill.sources.workspace import materialize
 
+# Bytes of text that a task hands to Python at a time; both sides hold such a batch more than once.
+BATCH_BYTES = 8 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Bound the session's Arrow batches before a stage. Its result is computed later, so the setting stays."""
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return stage(spark, docs, data_dir)
+
+    return bounded
+
 
+@in_small_batches
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
     return language_id.keep_identified(docs)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates: three-word shingles, at most three differing bits."""
     return simhash.deduplicate(docs, 3, 3)
 
 
+@in_small_batches
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
+@in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace passwords, keys and tokens in the texts."""
     return secret_scan.mask_secrets(docs)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the documents into token pieces and fill sequences of 1024 tokens with them."""
     return packing.pack(docs, packing.default_vocabulary())

@@ -13,6 +13,7 @@ import base64
 import json
 import os
 from collections import Counter
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,11 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self._fast = load_encoding(vocabulary)
-        self._own = Tokenizer.from_file(os.path.splitext(vocabulary)[0] + ".json")
+        self._vocabulary = vocabulary
+
+    @cached_property
+    def _own(self) -> Tokenizer:
+        return Tokenizer.from_file(os.path.splitext(self._vocabulary)[0] + ".json")
 
     def ids(self, text: str) -> np.ndarray:
         parts, at = [], 0
