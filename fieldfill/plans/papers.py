@@ -103,53 +103,31 @@ def own_modes(tasks: DataFrame, hist: DataFrame) -> DataFrame:
                        F.col("support").alias("weight"))
 
 
-def _number_by_cutoff(points: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """``points`` (with ``_ts``) plus ``_b``, the number of cutoffs at or before ``_ts``.
-
-    Cutoffs are counted per calendar day and summed over the days, a table with a row per
-    day whatever the size of the data; within its day, each point adds the
-    cutoffs that precede it. A cutoff sorts before a point at the same instant.
-    """
-    marked = (points.withColumn("_mark", F.lit(0))
-              .unionByName(cutoffs.select(F.col("date").alias("_ts"), F.lit(1).alias("_mark")),
-                           allowMissingColumns=True)
-              .withColumn("_day", F.to_date("_ts")))
-    within = Window.partitionBy("_day").orderBy(F.col("_ts"), F.col("_mark").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (marked.groupBy("_day").agg(F.sum("_mark").alias("_cutoffs"))
-            .select("_day", F.coalesce(F.sum("_cutoffs").over(earlier), F.lit(0)).alias("_earlier")))
-    return (marked.withColumn("_within", F.sum("_mark").over(within)).where(F.col("_mark") == 0)
-            .join(days, "_day").withColumn("_b", (F.col("_earlier") + F.col("_within")).cast("int"))
-            .drop("_day", "_mark", "_within", "_earlier"))
-
-
 def overall_modes(tasks: DataFrame, hist: DataFrame) -> DataFrame:
-    """(date, Category): unweighted mode of all history before each distinct task date.
+    """(date, Category): unweighted mode of all history before each distinct task date; dates without any are left out.
 
-    History is counted per (category, submission time) and each count is
-    put in the bucket of the first cutoff after it, numbered by how many
-    cutoffs lie at or before it. A running sum over the buckets of each
-    category then gives its count before every cutoff, so no history row is
-    ever paired with a cutoff.
+    A category's count only grows, so the leading category at any time is that of the largest running count so far,
+    ties to the smallest label. Running counts and running maxima are taken within each calendar day and carried
+    over from day to day, so no task holds more than a day of history and cutoffs, or a row per day.
     """
-    cutoffs = tasks.select("date").distinct()
-    n_cuts = cutoffs.count()
-    counts = (hist.groupBy("Category", F.col("Submission_Date").alias("_ts"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    bucketed = _number_by_cutoff(counts, cutoffs)
-    ranked = _number_by_cutoff(cutoffs.withColumn("_ts", F.col("date")), cutoffs)
-    per_bucket = (bucketed.where(F.col("_b") < n_cuts)
-                  .groupBy("Category", "_b").agg(F.sum("_n").alias("_n")))
-    by_time = Window.partitionBy("Category").orderBy("_b")
-    # A bucket's running count holds for every cutoff up to the next bucket of the same category.
-    spans = per_bucket.select(
-        "Category", F.sum("_n").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_n"),
-        F.sequence(F.col("_b") + 1, F.coalesce(F.lead("_b").over(by_time), F.lit(n_cuts))).alias("_ks"))
-    per = (spans.select("Category", "_n", F.explode("_ks").alias("_b"))
-           .join(ranked.select("date", "_b"), "_b"))
-    return modes_from_counts(per, ["date"], "Category").select(
-        "date", F.col("value").cast("int").alias("Category"))
+    before = (Window.unboundedPreceding, -1)
+    timed = (hist.groupBy("Category", F.col("Submission_Date").alias("_ts"))
+             .agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", F.to_date("_ts")))
+    carried = timed.groupBy("Category", "_day").agg(F.sum("_n").alias("_n")).select(
+        "Category", "_day", F.coalesce(F.sum("_n").over(Window.partitionBy("Category").orderBy("_day").rowsBetween(*before)),
+                                       F.lit(0)).alias("_carried"))
+    count = F.col("_carried") + F.sum("_n").over(Window.partitionBy("Category", "_day").orderBy("_ts"))
+    events = timed.join(carried, ["Category", "_day"]).select(
+        "_day", "_ts", F.struct(count.alias("n"), (-F.col("Category")).alias("label")).alias("_lead"))
+    cutoffs = tasks.select("date").distinct().select("date", F.col("date").alias("_ts"), F.to_date("date").alias("_day"))
+    points = events.unionByName(cutoffs, allowMissingColumns=True)
+    leads = points.groupBy("_day").agg(F.max("_lead").alias("_lead")).select(
+        "_day", F.max("_lead").over(Window.orderBy("_day").rowsBetween(*before)).alias("_earlier"))
+    # A cutoff sorts before history at the same instant, so only rows strictly before it count.
+    within = Window.partitionBy("_day").orderBy("_ts", F.col("date").isNull()).rowsBetween(*before)
+    led = (points.withColumn("_today", F.max("_lead").over(within)).where("date is not null").join(leads, "_day")
+           .select("date", F.greatest("_today", "_earlier").alias("_lead")))
+    return led.where("_lead is not null").select("date", (-F.col("_lead.label")).cast("int").alias("Category"))
 
 
 def point_in_time_predict(spark: SparkSession, data_dir: str) -> DataFrame:

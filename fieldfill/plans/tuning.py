@@ -56,16 +56,21 @@ def accuracy_of(answer: Column) -> Column:
     return F.count_if(is_right(answer["value"], F.col("_actual")))
 
 
-def score_variants(hits: DataFrame, spec: CascadeSpec, variants: dict[str, tuple[Sequence[int], dict[int, int]]],
-                   by: Sequence[str] = ()) -> dict:
+def variant_counts(hits: DataFrame, spec: CascadeSpec, variants: dict[str, tuple[Sequence[int], dict[int, int]]],
+                   by: Sequence[str] = ()) -> DataFrame:
     """Right-row counts of each (order, supports) variant, plus answered-by-level counts, in one pass."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for name, (order, supports) in variants.items():
         ans = resolve(spec, order, supports)
         aggs.append(accuracy_of(ans).alias(f"r_{name}"))
         aggs.append(F.count_if(ans["level"] != spec.default_level).alias(f"c_{name}"))
-    rows = hits.groupBy(*by).agg(*aggs).collect()
-    return {tuple(r[b] for b in by): r.asDict() for r in rows}
+    return hits.groupBy(*by).agg(*aggs)
+
+
+def score_variants(hits: DataFrame, spec: CascadeSpec, variants: dict[str, tuple[Sequence[int], dict[int, int]]],
+                   by: Sequence[str] = ()) -> dict:
+    """The counts of :func:`variant_counts` by group; the groups must be few."""
+    return {tuple(r[b] for b in by): r.asDict() for r in variant_counts(hits, spec, variants, by).collect()}
 
 
 def support_sweep(spark: SparkSession, data_dir: str, spec: CascadeSpec = S.header_terms,
@@ -93,15 +98,19 @@ def support_sweep(spark: SparkSession, data_dir: str, spec: CascadeSpec = S.head
 
 def support_grid(spark: SparkSession, data_dir: str, spec: CascadeSpec = S.sales_group,
                  grid: Sequence[int] = GRID_SUPPORTS) -> DataFrame:
-    """Every combination of supports for the first three levels, ranked by test accuracy."""
+    """Every combination of supports for the first three levels, ranked by test accuracy.
+
+    Outcomes are counted per customer before they meet the list of customers with history.
+    """
     train, test = sales_splits(spark, data_dir, materialized=True)
-    seen = train.select(S.SOLD).distinct().withColumn("_seen", F.lit(True))
-    rows = test.join(seen, S.SOLD, "left").withColumn("_seen", F.coalesce("_seen", F.lit(False)))
-    hits, _ = probed_rows(train, rows, spec, keep=["_seen"])
+    hits, _ = probed_rows(train, test, spec, keep=[S.SOLD])
     settings = [(a, b, c) for a in grid for b in grid for c in grid]
     variants = {f"{a}_{b}_{c}": (None, {1: a, 2: b, 3: c}) for a, b, c in settings}
-    scores = score_variants(hits, spec, variants, by=["_seen"])
-    seen_s, new_s = scores.get((True,)), scores.get((False,))
+    seen = train.select(S.SOLD).distinct().withColumn("_seen", F.lit(True))
+    per_customer = variant_counts(hits, spec, variants, by=[S.SOLD]).join(seen, S.SOLD, "left")
+    sums = [F.sum(c).alias(c) for c in ("_rows", *[f"r_{name}" for name in variants])]
+    scores = {r["_known"]: r for r in per_customer.groupBy(F.col("_seen").isNotNull().alias("_known")).agg(*sums).collect()}
+    seen_s, new_s = scores.get(True), scores.get(False)
     out = []
     for a, b, c in settings:
         k = f"r_{a}_{b}_{c}"

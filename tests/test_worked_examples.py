@@ -221,13 +221,15 @@ def test_score_legacy_lookups(spark, tmp_path):
     files = {
         "plant": {"LOOKUP1": {"S1|1": "P1", "S2": "no"}, "LOOKUP2": {"1|": ""}, "mode": "P2",
                   "key1": "SHIPPINGPOINT|SALESORGANIZATION", "key2": "SALESORGANIZATION|REGION"},
+        # The same layout without a mode: the item of organisation 9 gets no answer.
+        "plant_too": {"LOOKUP1": {}, "LOOKUP2": {"1|": "P2"}, "key1": "SHIPPINGPOINT|SALESORGANIZATION", "key2": "SALESORGANIZATION|REGION"},
         "point": {"sc18": {"P1": "S1"}, "composite": {"P2|1": "S2", "P2|0": ""}, "variant": {"": "S9"}, "mode": "S3"},
         "other": {"L0_direct": {"a": "b"}, "global_mode": "c"}}
     texts = [(k, json.dumps(v)) for k, v in files.items()] + [("broken", '{"LOOKUP1": ')]
     spark.createDataFrame(texts, "path string, content string").write.parquet(f"{folder}/lookup_files.parquet")
     got = {tuple(r) for r in legacy.score_legacy_lookups(spark, folder).collect()}
     assert got == {("plant", S.PLANT, "LOOKUP1", 1, 1), ("plant", S.PLANT, "LOOKUP2", 1, 0),
-                   ("plant", S.PLANT, "mode", 1, 0), ("point", S.SP, "sc18", 1, 1), ("point", S.SP, "composite", 1, 1),
+                   ("plant", S.PLANT, "mode", 1, 0), ("plant_too", S.PLANT, "LOOKUP2", 2, 1), ("point", S.SP, "sc18", 1, 1), ("point", S.SP, "composite", 1, 1),
                    ("point", S.SP, "variant", 1, 0), ("other", None, "none", 0, 0), ("broken", None, "none", 0, 0)}
 
 
