@@ -22,13 +22,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fieldfill.operators.cascade import CascadeSpec, fit_counts, model_from_counts
 from fieldfill.sources.order_items import ITEM_KEYS, ORDER_ITEMS_SCHEMA, VERSION_COL, strip_codes
 
+# States that the documents are dealt out to.
+STATES = 16_384
 COUNTS = "target string, level int, key array<string>, value string, _n long, batch long, attempt long"
 
 
 def version_changes(items: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Of a stream of items: their ``columns`` with ``_sign`` 1 for versions that became current, -1 for those they replace.
 
-    The state holds the items of one document together, which is several times as fast as one state for each item.
+    A state holds the items of many documents, since each state costs one Python call for every batch.
     """
     document, item = ITEM_KEYS
 
@@ -36,10 +38,11 @@ def version_changes(items: DataFrame, columns: Sequence[str]) -> DataFrame:
         known = json.loads(state.get[0]) if state.exists else {}
         changes = []
         for rows in arrivals:
-            for number, version, *values in zip(*(rows[c].tolist() for c in (item, "_version", *columns))):
-                before = known.get(number)
+            for name, number, version, *values in zip(*(rows[c].tolist() for c in (document, item, "_version", *columns))):
+                numbers = known.setdefault(name, {})
+                before = numbers.get(number)
                 if before is None or version > before[0]:
-                    known[number] = [version, *values]
+                    numbers[number] = [version, *values]
                     changes.append((*values, 1))
                     if before is not None:
                         changes.append((*before[1:], -1))
@@ -48,7 +51,8 @@ def version_changes(items: DataFrame, columns: Sequence[str]) -> DataFrame:
             yield pd.DataFrame(changes, columns=[*columns, "_sign"])
 
     # As text, load times sort as they do in time.
-    return (items.select(document, item, F.col(VERSION_COL).cast("string").alias("_version"), *columns).groupBy(document)
+    return (items.select(F.pmod(F.xxhash64(document), F.lit(STATES)).alias("_state"), document, item,
+                         F.col(VERSION_COL).cast("string").alias("_version"), *columns).groupBy("_state")
             .applyInPandasWithState(track, f"{', '.join(f'{c} string' for c in columns)}, _sign long", "known string", "append",
                                     GroupStateTimeout.NoTimeout))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from fieldfill.operators.cascade import fit_cascades
 from fieldfill.plans import sales, sales_specs as S, streaming_jobs
 from fieldfill.sources.order_items import ORDER_ITEMS_SCHEMA
 
@@ -30,3 +31,5 @@ def test_streams_read_a_table_of_several_files(spark, tmp_path):
     _items(spark).repartition(3).write.parquet(str(tmp_path / "order_items.parquet"))
     folder = str(tmp_path)
     assert _rows(streaming_jobs.stream_fill_order_items(spark, folder)) == _rows(sales.predict_payment_terms(spark, folder))
+    model = fit_cascades(sales.curated_items(spark, folder), [S.sales_group])
+    assert _rows(streaming_jobs.stream_update_model(spark, folder)) == _rows(model)
