@@ -7,6 +7,7 @@ import random
 
 from fieldfill.operators.cascade import fit_cascades
 from fieldfill.plans import sales, sales_specs as S, streaming_jobs
+from fieldfill.plans.autocomplete import autocomplete_fields
 from fieldfill.sources.order_items import ORDER_ITEMS_SCHEMA
 
 
@@ -31,5 +32,7 @@ def test_streams_read_a_table_of_several_files(spark, tmp_path):
     _items(spark).repartition(3).write.parquet(str(tmp_path / "order_items.parquet"))
     folder = str(tmp_path)
     assert _rows(streaming_jobs.stream_fill_order_items(spark, folder)) == _rows(sales.predict_payment_terms(spark, folder))
+    filled = streaming_jobs.stream_fill_all_fields(spark, folder)
+    assert _rows(filled) == _rows(autocomplete_fields(spark, folder).select(filled.columns))
     model = fit_cascades(sales.curated_items(spark, folder), [S.sales_group])
     assert _rows(streaming_jobs.stream_update_model(spark, folder)) == _rows(model)
