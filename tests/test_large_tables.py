@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from fieldfill.operators.cascade import fit_cascades
+from fieldfill.operators.cascade import FittedCascades, fit_cascades, predict_many
 from fieldfill.plans import sales, sales_specs as S, streaming_jobs
 from fieldfill.plans.autocomplete import autocomplete_fields
-from fieldfill.sources.order_items import ORDER_ITEMS_SCHEMA
+from fieldfill.sources.order_items import ITEM_KEYS, ORDER_ITEMS_SCHEMA
 
 
 def _items(spark, n=120):
@@ -36,3 +36,11 @@ def test_streams_read_a_table_of_several_files(spark, tmp_path):
     assert _rows(filled) == _rows(autocomplete_fields(spark, folder).select(filled.columns))
     model = fit_cascades(sales.curated_items(spark, folder), [S.sales_group])
     assert _rows(streaming_jobs.stream_update_model(spark, folder)) == _rows(model)
+
+
+def test_large_lookups_join_the_rows_once(spark):
+    items = _items(spark)
+    model = fit_cascades(items, S.ALL_SPECS)
+    large = predict_many(items, FittedCascades.of(model, broadcast_entries=0), S.ALL_SPECS, ITEM_KEYS, with_support=True)
+    assert large._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert _rows(large) == _rows(predict_many(items, FittedCascades.of(model), S.ALL_SPECS, ITEM_KEYS, True, one_pass=False))
