@@ -15,6 +15,7 @@ from fieldfill.plans import autocomplete, blank_items, blended, lookup_export, r
 from fieldfill.plans import sales_specs as S
 from fieldfill.plans.sales import sales_splits
 from fieldfill.sources.order_items import ITEM_KEYS
+from fieldfill.sources.workspace import materialize
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +61,21 @@ def test_blending_equals_full_distributions(splits, spec):
         assert (r.prediction, r.probability) == (value, pytest.approx(p, abs=1e-9))
 
 
+def test_blending_weighs_equal_keys_once(splits, monkeypatch):
+    train, test = splits
+    written = {}
+
+    def record(table, name="materialized"):
+        written[name] = materialize(table, name)
+        return written[name]
+
+    monkeypatch.setattr(blended, "materialize", record)
+    keys = test.select(S.SOLD, S.DT, S.ORG).fillna("").distinct().count()
+    repeated = test.unionByName(test)
+    assert blended.blend(repeated, blended.value_counts(train, [S.payment_terms]), S.payment_terms).count() == repeated.count()
+    assert written["answers"].count() == keys < test.count()
+
+
 def test_blending_without_history_answers_null(splits):
     train, test = splits
     empty = blended.value_counts(train.where("false"), [S.payment_terms])
