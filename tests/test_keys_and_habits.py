@@ -39,6 +39,15 @@ def test_minimal_keys_equal_a_search_of_all_subsets(spark):
     assert ("f", ("a", "b")) in got and ("g", ("b", "c")) in got and ("h", ()) in got and not any(t == "random" for t, _ in got)
 
 
+def test_sets_without_growing_columns_are_counted_from_smaller_tables(spark):
+    rows = spark.range(100).selectExpr("CAST(id AS STRING) AS a", "CAST(id % 2 AS STRING) AS b", "CAST(id % 2 AS STRING) AS f")
+    counts = keys.combination_counts(rows, ["f"], ["a", "b"])
+    tables = keys.smaller_counts(counts, ["a", "b"], ["a"])
+    assert {tuple(left): table.count() for left, table in tables.items()} == {("a",): 100, (): 2}
+    sets = [("f", frozenset(s)) for s in ("", "a", "b", "ab")]
+    assert list(keys.right_rows(tables, ["a", "b"], sets).values()) == [50, 100, 100, 100]
+
+
 def best_cut(values, cost):
     """The best habits by trying all of them."""
     def weight(cut):
