@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from dataclasses import replace
 
+from fieldfill.operators import cascade
 from fieldfill.operators.cascade import FittedCascades, fit_cascades, predict_many
 from fieldfill.plans import sales, sales_specs as S, streaming_jobs
 from fieldfill.plans.autocomplete import autocomplete_fields
@@ -44,3 +46,19 @@ def test_large_lookups_join_the_rows_once(spark):
     large = predict_many(items, FittedCascades.of(model, broadcast_entries=0), S.ALL_SPECS, ITEM_KEYS, with_support=True)
     assert large._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
     assert _rows(large) == _rows(predict_many(items, FittedCascades.of(model), S.ALL_SPECS, ITEM_KEYS, True, one_pass=False))
+
+
+def test_customer_levels_share_one_shuffle(spark, monkeypatch):
+    items, spec = _items(spark), S.sales_group
+    fitted = FittedCascades.of(fit_cascades(items, [spec]))
+    expected = _rows(predict_many(items, fitted, [spec], ITEM_KEYS, with_support=True))
+    joins, write = {}, cascade.materialize_table
+
+    def counted(df, name="materialized"):
+        joins[name] = df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+        return write(df, name)
+
+    monkeypatch.setattr(cascade, "materialize_table", counted)
+    codes = frozenset(lookup for lookup in fitted.sizes if lookup[1] > 3)
+    assert _rows(predict_many(items, replace(fitted, small=codes), [spec], ITEM_KEYS, with_support=True)) == expected
+    assert joins["answers"] == 2  # three levels with a customer, and the codes
