@@ -6,9 +6,11 @@ import datetime as dt
 import random
 from dataclasses import replace
 
+import pytest
+
 from fieldfill.operators import cascade
 from fieldfill.operators.cascade import FittedCascades, fit_cascades, predict_many
-from fieldfill.plans import sales, sales_specs as S, streaming_jobs
+from fieldfill.plans import autocomplete, sales, sales_specs as S, streaming_jobs
 from fieldfill.plans.autocomplete import autocomplete_fields
 from fieldfill.sources.order_items import ITEM_KEYS, ORDER_ITEMS_SCHEMA
 
@@ -62,3 +64,12 @@ def test_customer_levels_share_one_shuffle(spark, monkeypatch):
     codes = frozenset(lookup for lookup in fitted.sizes if lookup[1] > 3)
     assert _rows(predict_many(items, replace(fitted, small=codes), [spec], ITEM_KEYS, with_support=True)) == expected
     assert joins["answers"] == 2  # three levels with a customer, and the codes
+
+
+@pytest.mark.parametrize("job", [autocomplete.model_bundle])
+def test_items_are_curated_once(spark, tmp_path, monkeypatch, job):
+    _items(spark).write.parquet(str(tmp_path / "order_items.parquet"))
+    calls, curate = [], sales.curated_items
+    monkeypatch.setattr(sales, "curated_items", lambda *args: calls.append(args) or curate(*args))
+    assert job(spark, str(tmp_path)).count() > 0
+    assert len(calls) == 1
