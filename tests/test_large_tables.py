@@ -66,7 +66,7 @@ def test_customer_levels_share_one_shuffle(spark, monkeypatch):
     assert joins["answers"] == 2  # three levels with a customer, and the codes
 
 
-@pytest.mark.parametrize("job", [autocomplete.model_bundle])
+@pytest.mark.parametrize("job", [autocomplete.model_bundle, autocomplete.baseline_lift])
 def test_items_are_curated_once(spark, tmp_path, monkeypatch, job):
     _items(spark).write.parquet(str(tmp_path / "order_items.parquet"))
     calls, curate = [], sales.curated_items
